@@ -16,39 +16,43 @@ _OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
 
 INTEGRAL_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
+# Nesting depth of payload objects that top_level_types flattens.
+_MAX_DEPTH = 6
 
-def parse_object(text: Column | str) -> Column:
-    """Variant of a JSON object text; NULL for anything else."""
-    t = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(t)
-    return F.when(t.rlike(_OBJECT_TEXT) & F.schema_of_variant(v).startswith("OBJECT"), v)
-
-
-def path(field: str) -> str:
-    escaped = field.replace("'", "\\'")
-    return f"$['{escaped}']"
-
-
-def field_value(v: Column, field: str) -> Column:
-    """The field as a variant; SQL NULL when the key is absent."""
-    return F.variant_get(v, path(field), "variant")
-
-
-def json_type(v: Column, field: str) -> Column:
-    """Variant type name of a field: STRING, BIGINT, DECIMAL(p,s), DOUBLE,
-    BOOLEAN, OBJECT<...>, ARRAY<...>, VOID for JSON null, NULL when absent."""
-    return F.schema_of_variant(field_value(v, field))
 
-
-def is_present(v: Column, field: str) -> Column:
-    """Key present with a non-null value."""
-    t = json_type(v, field)
-    return t.isNotNull() & (t != "VOID")
+def parse_json_text(text: Column | str) -> Column:
+    """Variant of JSON text, NULL unless the text is one JSON object and
+    nothing after it.  Use on payloads already known to be objects."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t.rlike(_OBJECT_TEXT), F.try_parse_json(t))
 
 
-def has_type(v: Column, field: str, ddl_type: str) -> Column:
-    """Whether a present field holds the JSON type a registry type expects."""
-    t = json_type(v, field)
+def parse_object(text: Column | str) -> Column:
+    """Variant of a JSON object text; NULL for anything else."""
+    v = parse_json_text(text)
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+
+
+def top_level_types(schema: Column) -> Column:
+    """Map of top-level key -> type name from ``schema_of_variant`` text.
+
+    ``OBJECT<a: STRING, b: ARRAY<OBJECT<x: BIGINT>>>`` gives
+    ``{a: STRING, b: ARRAY<OBJECT>}``: nested field lists are dropped, so
+    one schema computation per row answers every presence and type check.
+    NULL unless the schema is an object.
+    """
+    inner = F.regexp_extract(schema, r"^OBJECT<(.*)>$", 1)
+    for _ in range(_MAX_DEPTH):
+        inner = F.regexp_replace(inner, r"<[^<>]*:[^<>]*>", "")
+    return F.when(schema.startswith("OBJECT<"),
+                  F.when(inner == "", F.create_map().cast("map<string,string>"))
+                  .otherwise(F.str_to_map(inner, F.lit(", "), F.lit(": "))))
+
+
+def type_is(t: Column, ddl_type: str) -> Column:
+    """Whether a variant type name fits a registry type: string; any number
+    for double; an integral number for int; boolean; an array of objects
+    (or an empty array) for array<struct<...>>."""
     kind = ddl_type.strip().lower()
     if kind == "string":
         return t == "STRING"
@@ -59,15 +63,19 @@ def has_type(v: Column, field: str, ddl_type: str) -> Column:
     if kind == "boolean":
         return t == "BOOLEAN"
     if kind.startswith("array<struct"):
-        elems = F.try_variant_get(v, path(field), "array<variant>")
-        return t.startswith("ARRAY") & F.forall(
-            elems, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
+        return t.isin("ARRAY<OBJECT>", "ARRAY<VOID>")
     raise ValueError(f"unsupported registry type {ddl_type!r}")
 
 
-def top_level_keys(v: Column) -> Column:
-    """Array of the object's top-level keys."""
-    return F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
+def present_in(types: Column, field: str) -> Column:
+    """Key present in a top-level type map with a non-null value."""
+    t = F.element_at(types, F.lit(field))
+    return t.isNotNull() & (t != "VOID")
+
+
+def path(field: str) -> str:
+    escaped = field.replace("'", "\\'")
+    return f"$['{escaped}']"
 
 
 def typed(v: Column, field: str, ddl_type: str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.payload import parse_object, typed
+from eventlake.functions.payload import parse_json_text, typed
 from eventlake.operators.validate import Registry
 from eventlake.schema import ACCOUNT_EVENTS, ITEM_TYPE
 
@@ -23,7 +23,7 @@ def cents(amount: Column) -> Column:
 
 def parse_product_views(clean: DataFrame) -> DataFrame:
     """One row per product view with its payload fields as columns."""
-    v = parse_object("event_value")
+    v = parse_json_text("event_value")
     return (clean.where(F.col("event_name") == "product_view")
             .select("entity_id", "event_timestamp", v.alias("_v"))
             .select("entity_id", "event_timestamp",
@@ -39,7 +39,7 @@ def parse_orders(clean: DataFrame) -> DataFrame:
     v = F.col("_v")
     return (clean.where(F.col("event_category") == "order")
             .select("event_name", "event_timestamp", "entity_id", "event_value",
-                    parse_object("event_value").alias("_v"))
+                    parse_json_text("event_value").alias("_v"))
             .select("event_name", "event_timestamp", "entity_id", "event_value",
                     typed(v, "order_id", "string").alias("order_id"),
                     typed(v, "items", ITEM_DDL).alias("items"),
@@ -129,7 +129,7 @@ def parse_account_events(clean: DataFrame, reg: Registry) -> DataFrame:
         cols.append(value.alias(name))
     return (clean.where(F.col("event_category") == "account")
             .select("event_name", "entity_id", "event_timestamp",
-                    parse_object("event_value").alias("_v"))
+                    parse_json_text("event_value").alias("_v"))
             .select("event_name", "entity_id", "event_timestamp", *cols))
 
 
@@ -145,5 +145,5 @@ def payload_account(clean: DataFrame, reg: Registry) -> DataFrame:
     payload = F.lit(None).cast("string") if payload is None else payload
     return (clean.where(F.col("event_category") == "account")
             .select("event_name", "entity_id", "event_timestamp",
-                    parse_object("event_value").alias("_v"))
+                    parse_json_text("event_value").alias("_v"))
             .select("event_name", "entity_id", "event_timestamp", payload.alias("payload")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.payload import parse_object, typed
+from eventlake.functions.payload import parse_json_text, typed
 from eventlake.operators.ordered import gap_groups
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -17,7 +17,7 @@ def sessionize_activity(clean: DataFrame, gap_seconds: float = SESSION_GAP_SECON
     """One row per session: events of an entity separated by at most
     ``gap_seconds``; counts of events, product views and distinct orders."""
     order_id = F.when(F.col("event_category") == "order",
-                      typed(parse_object("event_value"), "order_id", "string"))
+                      typed(parse_json_text("event_value"), "order_id", "string"))
     rows = clean.select("entity_id", "event_timestamp", "event_name",
                         order_id.alias("order_id"))
     grouped = gap_groups(rows, ["entity_id"], "event_timestamp", gap_seconds,

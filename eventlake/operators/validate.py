@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.names import normalize_entity, normalize_name
-from eventlake.functions.payload import (has_type, is_present, parse_object,
-                                         top_level_keys, typed)
+from eventlake.functions.payload import (INTEGRAL_TYPES, parse_json_text, present_in,
+                                         top_level_types, type_is, typed)
 from eventlake.schema import ENVELOPE_COLUMNS
 
 # A registry is a schema description; more rows than this is not one.
@@ -95,34 +95,97 @@ def registered_keys(n: Column, reg: Registry) -> Column:
                     F.array().cast("array<string>"))
 
 
+def type_kind(ddl_type: str) -> str:
+    """JSON type class a registry type expects."""
+    kind = ddl_type.strip().lower()
+    if kind == "string":
+        return "string"
+    if kind in ("double", "float"):
+        return "number"
+    if kind in ("int", "integer", "bigint", "long"):
+        return "int"
+    if kind == "boolean":
+        return "boolean"
+    if kind.startswith("array<struct"):
+        return "objects"
+    raise ValueError(f"unsupported registry type {ddl_type!r}")
+
+
+def field_spec(reg: Registry) -> Column:
+    """Literal map: event name -> array of (field name, JSON type class)."""
+    pairs = []
+    for name, fs in reg.fields.items():
+        pairs += [F.lit(name), F.array(*[F.struct(F.lit(f.name).alias("name"),
+                                                  F.lit(type_kind(f.type)).alias("kind"))
+                                         for f in fs])]
+    return F.create_map(*pairs)
+
+
+def category_map(reg: Registry) -> Column:
+    pairs = []
+    for name, c in reg.category.items():
+        pairs += [F.lit(name), F.lit(c)]
+    return F.create_map(*pairs)
+
+
+def fits(t: Column, kind: Column) -> Column:
+    """Whether variant type name ``t`` belongs to the JSON type class ``kind``."""
+    ints = t.isin(*INTEGRAL_TYPES)
+    return (F.when(kind == "string", t == "STRING")
+            .when(kind == "number", ints | t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL"))
+            .when(kind == "int", ints)
+            .when(kind == "boolean", t == "BOOLEAN")
+            .when(kind == "objects", t.isin("ARRAY<OBJECT>", "ARRAY<VOID>"))
+            .otherwise(F.lit(False)))
+
+
+def with_parsed_payload(events: DataFrame) -> DataFrame:
+    """Add ``_v`` (the payload as a variant, NULL unless a JSON object) and
+    ``_t`` (its top-level key -> type map), parsing each payload once.
+
+    Both come out of a one-row generator: the optimizer copies an aliased
+    expression into every filter pushed below its projection, which would
+    parse the payload once per check; a filter cannot move below a
+    generator that produces the columns it reads.
+    """
+    parsed = events.select("*", F.inline(F.array(F.struct(
+        parse_json_text("event_value").alias("_p")))))
+    s = F.schema_of_variant("_p")
+    return parsed.select("*", F.inline(F.array(F.struct(
+        F.when(s.startswith("OBJECT"), F.col("_p")).alias("_v"),
+        top_level_types(s).alias("_t"))))).drop("_p")
+
+
 def with_reason(events: DataFrame, reg: Registry) -> DataFrame:
     """Add ``reason``: the first failed check, NULL for a valid event.
 
-    Also adds ``_n`` (normalised name) and ``_v`` (parsed payload) for
-    later steps of the same plan.
+    The registry becomes two literal maps, so the check is the same small
+    expression whatever the number of event names and fields.  Also adds
+    ``_n`` (normalised name), ``_v`` (parsed payload) and ``_t`` (its
+    top-level types) for later steps of the same plan.
     """
-    n = F.col("_n")
-    v = F.col("_v")
-    missing = {name: F.exists(F.array(*[~is_present(v, f.name) for f in fs]), lambda x: x)
-               if fs else F.lit(False) for name, fs in reg.fields.items()}
-    bad_type = {name: F.exists(F.array(*[~has_type(v, f.name, f.type) for f in fs]),
-                               lambda x: x)
-                if fs else F.lit(False) for name, fs in reg.fields.items()}
-    keys = top_level_keys(v)
-    extra = F.exists(keys, lambda k: ~F.array_contains(registered_keys(n, reg), k))
-    category = _by_name(n, {name: F.lit(c) for name, c in reg.category.items()},
-                        F.lit(None).cast("string"))
-    reason = (F.when(~n.isin(*reg.names) | n.isNull(), "unknown_name")
-              .when(~F.col("event_category").eqNullSafe(category), "category_mismatch")
+    n, v, t = F.col("_n"), F.col("_v"), F.col("_t")
+    fields = F.col("_fields")
+
+    def type_of(f: Column) -> Column:
+        return F.try_element_at(t, f["name"])
+
+    missing = F.exists(fields, lambda f: F.coalesce(type_of(f), F.lit("VOID")) == "VOID")
+    bad_type = F.exists(fields, lambda f: ~fits(type_of(f), f["kind"]))
+    extra = F.size(F.array_except(F.map_keys(t), F.transform(fields, lambda f: f["name"]))) > 0
+    reason = (F.when(F.col("_cat").isNull(), "unknown_name")
+              .when(~F.col("event_category").eqNullSafe(F.col("_cat")), "category_mismatch")
               .when(F.col("event_timestamp").isNull(), "null_timestamp")
               .when(F.col("entity_id").isNull() | (F.trim("entity_id") == ""), "null_entity")
               .when(v.isNull(), "bad_json")
-              .when(_by_name(n, missing, F.lit(False)), "missing_field")
-              .when(_by_name(n, bad_type, F.lit(False)), "bad_type")
+              .when(missing, "missing_field")
+              .when(bad_type, "bad_type")
               .when(extra, "extra_field"))
-    return (events.withColumn("_n", normalize_name("event_name"))
-            .withColumn("_v", parse_object("event_value"))
-            .withColumn("reason", reason))
+    named = (events.withColumn("_n", normalize_name("event_name"))
+             .withColumn("_cat", F.try_element_at(category_map(reg), n))
+             .withColumn("_fields", F.try_element_at(field_spec(reg), n)))
+    return (with_parsed_payload(named).withColumn("reason", reason)
+            .drop("_cat", "_fields"))
 
 
 def quarantine_invalid_events(events: DataFrame, reg: Registry) -> DataFrame:
@@ -152,15 +215,15 @@ def payload_error_counts(events: DataFrame, reg: Registry) -> DataFrame:
 
 
 def _registered_objects(events: DataFrame, reg: Registry) -> DataFrame:
-    return (events.select(normalize_name("event_name").alias("event_name"),
-                          parse_object("event_value").alias("_v"))
-            .where(F.col("event_name").isin(*reg.names) & F.col("_v").isNotNull()))
+    named = events.select(normalize_name("event_name").alias("event_name"), "event_value")
+    return (with_parsed_payload(named.where(F.col("event_name").isin(*reg.names)))
+            .where(F.col("_v").isNotNull()))
 
 
 def payload_key_drift(events: DataFrame, reg: Registry) -> DataFrame:
     """Unexpected and missing payload keys per event name, with row counts."""
     base = _registered_objects(events, reg).select(
-        "event_name", top_level_keys(F.col("_v")).alias("keys"),
+        "event_name", F.map_keys("_t").alias("keys"),
         registered_keys(F.col("event_name"), reg).alias("registered"))
     extra = base.select("event_name", F.explode(F.array_distinct(
         F.array_except("keys", "registered"))).alias("key"), F.lit("extra").alias("kind"))
@@ -185,7 +248,7 @@ def payload_field_profile(events: DataFrame, reg: Registry) -> DataFrame:
         elems = []
         for f in fs:
             kind = f.type.strip().lower()
-            fits = has_type(v, f.name, f.type)
+            fits = type_is(F.element_at(F.col("_t"), F.lit(f.name)), f.type)
             s = F.when(fits, typed(v, f.name, "string")) if kind == "string" else F.lit(None).cast("string")
             num = (F.when(fits, typed(v, f.name, "double"))
                    if kind in ("double", "float", "int", "integer", "bigint", "long")
@@ -193,7 +256,7 @@ def payload_field_profile(events: DataFrame, reg: Registry) -> DataFrame:
             b = F.when(fits, typed(v, f.name, "boolean")) if kind == "boolean" else F.lit(None).cast("boolean")
             elems.append(F.struct(F.lit(f.name).alias("field_name"),
                                   F.lit(kind).alias("kind"),
-                                  is_present(v, f.name).alias("present"),
+                                  present_in(F.col("_t"), f.name).alias("present"),
                                   s.alias("s"), num.alias("d"), b.alias("b")))
         per_name[name] = F.array(*elems)
     exploded = base.select("event_name", F.inline(_by_name(

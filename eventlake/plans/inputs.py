@@ -8,7 +8,7 @@ from eventlake.operators.parse import parse_account_events, parse_product_views
 from eventlake.operators.validate import Registry, clean_event_log, load_registry
 from eventlake.schema import ENVELOPE_COLUMNS
 from eventlake.session import use_utc
-from eventlake.sources.tables import read_table
+from eventlake.sources.tables import read_table, spread
 
 
 class Inputs:
@@ -23,8 +23,12 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def large(self, name: str) -> DataFrame:
+        """A table that carries the volume, spread over the cluster's cores."""
+        return spread(self.table(name))
+
     def event_log(self) -> DataFrame:
-        return self.table("event_log").select(*ENVELOPE_COLUMNS)
+        return self.large("event_log").select(*ENVELOPE_COLUMNS)
 
     def registry(self) -> Registry:
         if self._registry is None:

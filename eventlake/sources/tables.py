@@ -14,3 +14,16 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A large table already arrives in many splits and is returned as is; a
+    small one (a single row group, say) would otherwise run every later
+    CPU-heavy step, such as JSON parsing, in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
