@@ -277,3 +277,53 @@ def order_source_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return products.order_source_attribution(P.parse_product_views(clean),
                                              O.order_lifecycle(clean),
                                              P.explode_order_items(clean))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables stating what the jobs return.
+
+_DAY = "CAST(timezone('UTC', event_timestamp) AS DATE)"
+
+COPIES_PER_ROW_SQL = """
+SELECT event_name, event_timestamp, event_category, event_value, entity_id,
+       count(*) AS n_copies
+FROM event_log GROUP BY ALL
+"""
+
+SURPLUS_REPEATS_PER_DAY_SQL = f"""
+SELECT event_category, event_date, CAST(sum(c) AS BIGINT) AS n_rows,
+       count(*) AS n_distinct, CAST(sum(c) - count(*) AS BIGINT) AS n_surplus
+FROM (SELECT event_category, {_DAY} AS event_date, event_name, event_timestamp,
+             event_value, entity_id, count(*) AS c
+      FROM event_log GROUP BY ALL)
+GROUP BY ALL
+"""
+
+LATE_EVENTS_PER_DAY_SQL = f"""
+SELECT {_DAY} AS event_date, event_category, count(*) AS n_rows,
+       count(DISTINCT lower(trim(entity_id))) AS n_entities,
+       CAST(DATE '{WINDOW_START}' - {_DAY} AS INTEGER) AS days_late
+FROM event_log
+WHERE event_timestamp < TIMESTAMPTZ '{WINDOW_START} 00:00:00+00'
+GROUP BY ALL
+"""
+
+USER_ENTITY_IDS_SQL = """
+SELECT DISTINCT user_id, md5('user_' || CAST(user_id AS VARCHAR)) AS entity_id,
+       md5(CAST(user_id AS VARCHAR)) AS raw_id
+FROM events WHERE user_id IS NOT NULL
+"""
+
+EVENTS_AS_ENVELOPE_SQL = """
+SELECT CASE WHEN event_type IN ('view', 'click') THEN 'product_view'
+            WHEN event_type = 'purchase' THEN 'order_placed'
+            WHEN event_type = 'signup' THEN 'account_created'
+            WHEN event_type = 'error' THEN 'login_failed' END AS event_name,
+       timezone('UTC', ts) AS event_timestamp,
+       CASE WHEN event_type IN ('view', 'click') THEN 'product'
+            WHEN event_type = 'purchase' THEN 'order'
+            WHEN event_type IN ('signup', 'error') THEN 'account' END AS event_category,
+       props AS event_value,
+       md5('user_' || CAST(user_id AS VARCHAR)) AS entity_id
+FROM events
+"""

@@ -228,3 +228,92 @@ def order_items(spark: SparkSession, folder: str) -> DataFrame:
     k = F.col("feed_offset")
     return _feed_keys(spark, folder).select(
         "feed_offset", G.order_items(DRAW_SEED, k, G.Domains(products=100)).alias("items"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables stating what the draw jobs return.
+
+
+def _h(tag: str, key: str = "feed_offset") -> str:
+    return (f"CAST('0x' || substr(md5('{DRAW_SEED}:{tag}:' || CAST({key} AS VARCHAR)), "
+            f"1, 15) AS BIGINT)")
+
+
+REQUEST_KEYS_SQL = """
+WITH r AS (
+  SELECT request_id, num_events,
+         CAST(coalesce(sum(num_events) OVER (PARTITION BY run_name ORDER BY request_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS off
+  FROM gen_settings)
+SELECT CAST(unnest(range(off, off + num_events)) AS BIGINT) AS id FROM r WHERE request_id = 2
+"""
+
+POOL_USER_IDS_SQL = f"""
+SELECT feed_offset, md5('user_' || CAST(1 + {_h('order.user')} % 500 AS VARCHAR)) AS entity_id
+FROM ingest_feed
+"""
+
+PAYMENT_AND_OPT_IN_SQL = f"""
+SELECT feed_offset,
+       list_element({FEED_PAYMENT_METHODS!r}, CAST(1 + {_h('order.payment_method')} % 5 AS INTEGER))
+         AS payment_method,
+       {_h('account.marketing_opt_in')} % 2 = 1 AS opt_in
+FROM ingest_feed
+"""
+
+MINUTES_AND_ITEM_COUNTS_SQL = f"""
+SELECT feed_offset,
+       CAST(1 + {_h('logout.session_duration_minutes')} % 120 AS INTEGER) AS minutes,
+       CAST(1 + {_h('order.n_items')} % 5 AS INTEGER) AS n_items
+FROM ingest_feed
+"""
+
+DURATION_AND_PRICE_SQL = f"""
+SELECT feed_offset,
+       CAST(500 + {_h('product_view.view_duration_seconds')} % 29501 AS DOUBLE) / 100 AS duration,
+       CAST(1000 + {_h('order.item.price')} % 19001 AS DOUBLE) / 100 AS price
+FROM ingest_feed
+"""
+
+WINDOW_TIMESTAMPS_SQL = f"""
+SELECT feed_offset,
+       timezone('UTC', make_timestamp(epoch_us(TIMESTAMP '{DRAW_WINDOW[0]}')
+         + {_h('event_timestamp')} % (epoch_us(TIMESTAMP '{DRAW_WINDOW[1]}')
+                                      - epoch_us(TIMESTAMP '{DRAW_WINDOW[0]}')))) AS ts
+FROM ingest_feed
+"""
+
+ADDRESS_AND_VALUES_SQL = f"""
+SELECT feed_offset,
+       concat_ws('.', 1 + {_h('login.ip.1')} % 255, 1 + {_h('login.ip.2')} % 255,
+                 1 + {_h('login.ip.3')} % 255, 1 + {_h('login.ip.4')} % 255) AS ip_address,
+       'old_value_' || CAST(1 + {_h('account.previous_value')} % 1000 AS VARCHAR) AS previous_value,
+       'new_value_' || CAST(1 + {_h('account.new_value')} % 1000 AS VARCHAR) AS new_value
+FROM ingest_feed
+"""
+
+KEYED_UUIDS_SQL = """
+SELECT feed_offset,
+       substr(m, 1, 8) || '-' || substr(m, 9, 4) || '-4' || substr(m, 14, 3) || '-'
+       || substr('89ab', CAST(('0x' || substr(m, 17, 1)) AS INTEGER) % 4 + 1, 1)
+       || substr(m, 18, 3) || '-' || substr(m, 21, 12) AS uuid
+FROM (SELECT feed_offset,
+             md5('42:account.entity_id:' || CAST(feed_offset AS VARCHAR)) AS m
+      FROM ingest_feed)
+"""
+
+VOCABULARY_NAMES_SQL = f"""
+WITH c AS (SELECT kind, max(idx) AS n FROM text_vocab GROUP BY kind),
+k AS (
+  SELECT feed_offset,
+         1 + {_h('text.first_name')} % (SELECT n FROM c WHERE kind = 'first_name') AS fi,
+         1 + {_h('text.last_name')} % (SELECT n FROM c WHERE kind = 'last_name') AS li,
+         1 + {_h('text.email_domain')} % (SELECT n FROM c WHERE kind = 'email_domain') AS di
+  FROM ingest_feed)
+SELECT k.feed_offset, f.value || ' ' || l.value AS name,
+       lower(f.value) || '.' || lower(l.value) || '@' || d.value AS email
+FROM k
+JOIN text_vocab f ON f.kind = 'first_name' AND f.idx = k.fi
+JOIN text_vocab l ON l.kind = 'last_name' AND l.idx = k.li
+JOIN text_vocab d ON d.kind = 'email_domain' AND d.idx = k.di
+"""

@@ -89,6 +89,7 @@ def lookup_entity(spark: SparkSession, dated_path: str, entity: str,
     only those day directories."""
     df = store.scan_dated(spark, dated_path)
     return (df.where(store.between_days(first, last))
+            .where(F.col("Date").between(F.lit(first), F.lit(last)))
             .where(normalize_entity("entity_id") == entity.strip().lower())
             .select("event_name", "event_timestamp", "event_category", "event_value",
                     "entity_id"))
@@ -132,3 +133,68 @@ def describe_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_events(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.preview_events(Inputs(spark, folder).event_log())
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables (registered under their names)
+# stating what the jobs above return.
+
+_UTC = "timezone('UTC', event_timestamp)"
+_DATED_SELECT = (
+    "event_name, event_timestamp, event_category, event_value, entity_id, "
+    f"CAST({_UTC} AS DATE) AS \"Date\", strftime({_UTC}, '%Y') AS year, "
+    f"strftime({_UTC}, '%m') AS month, strftime({_UTC}, '%d') AS day")
+
+EVENTS_PER_DAY_AND_CATEGORY_SQL = f"""
+SELECT strftime({_UTC}, '%Y') AS year, strftime({_UTC}, '%m') AS month,
+       strftime({_UTC}, '%d') AS day, event_category, count(*) AS n
+FROM event_log GROUP BY ALL
+"""
+
+ENVELOPE_ROWS_SQL = """
+SELECT event_name, event_timestamp, event_category, event_value, entity_id FROM event_log
+"""
+
+DATED_ROWS_SQL = f"SELECT {_DATED_SELECT} FROM event_log"
+
+DATED_STORE_ROWS_SQL = """
+SELECT event_name, event_timestamp, event_category, event_value, entity_id,
+       "Date", year, month, day FROM dated_store
+"""
+
+BACKFILLED_STORE_SQL = f"""
+WITH fresh AS (SELECT {_DATED_SELECT} FROM event_log),
+     days AS (SELECT DISTINCT year, month, day FROM fresh)
+SELECT * FROM fresh
+UNION ALL
+SELECT event_name, event_timestamp, event_category, event_value, entity_id,
+       "Date", year, month, day
+FROM dated_store s
+WHERE NOT EXISTS (SELECT 1 FROM days d WHERE d.year IS NOT DISTINCT FROM s.year
+                  AND d.month IS NOT DISTINCT FROM s.month
+                  AND d.day IS NOT DISTINCT FROM s.day)
+"""
+
+ENTITY_DAYS_SQL = f"""
+SELECT event_name, event_timestamp, event_category, event_value, entity_id
+FROM event_log
+WHERE lower(trim(entity_id)) = '{ENTITY}'
+  AND CAST({_UTC} AS DATE) BETWEEN DATE '{LOOKUP_FIRST}' AND DATE '{LOOKUP_LAST}'
+"""
+
+TIME_RANGE_ROWS_SQL = f"""
+SELECT event_name, event_timestamp, event_category, event_value, entity_id,
+       "Date", year, month, day
+FROM dated_store
+WHERE event_timestamp >= TIMESTAMPTZ '{RANGE_START.isoformat(sep=' ')}+00'
+  AND event_timestamp < TIMESTAMPTZ '{RANGE_END.isoformat(sep=' ')}+00'
+"""
+
+ROW_COUNT_SQL = "SELECT count(*) AS n FROM event_log"
+
+FIRST_TWENTY_ROWS_SQL = """
+SELECT event_name, event_timestamp, event_category, event_value, entity_id FROM event_log
+ORDER BY event_timestamp NULLS FIRST, event_name NULLS FIRST, event_category NULLS FIRST,
+         event_value NULLS FIRST, entity_id NULLS FIRST
+LIMIT 20
+"""
