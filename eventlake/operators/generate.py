@@ -27,7 +27,8 @@ BROADCAST_VOCAB_ROWS = 100_000
 class Domains:
     """Value lists and pool sizes of the generated payloads.
 
-    The defaults are the event generator's original settings.
+    Defaults: 500 users, 100 products, 1-5 items per order and the value
+    lists below.
     """
 
     users: int = 500

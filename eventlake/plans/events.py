@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.ids import entity_id_hash
+from eventlake.functions.names import normalize_entity
 from eventlake.operators import (accounts as A, activity, orders as O, parse as P,
                                  products, sessions, sketches, validate as V)
 from eventlake.operators.generate import event_envelope as envelope
@@ -27,10 +28,25 @@ ORDER_CUTOFF = dt.datetime(2026, 12, 1)
 def validate_and_store(spark: SparkSession, events: DataFrame, reg: V.Registry,
                        out_dir: str) -> tuple[str, str]:
     """Write the quarantine table (failing rows with reason) and the clean
-    table (valid rows, normalised, deduplicated); return both paths."""
-    quarantine, clean = f"{out_dir}/quarantine", f"{out_dir}/clean"
-    V.quarantine_invalid_events(events, reg).write.mode("overwrite").parquet(quarantine)
-    V.clean_event_log(events, reg).write.mode("overwrite").parquet(clean)
+    table (valid rows, normalised, deduplicated); return both paths.
+
+    Validation runs once: every occurrence is written with its reason,
+    partitioned by whether it failed, and both tables are read from there.
+    """
+    checked, quarantine, clean = (f"{out_dir}/checked", f"{out_dir}/quarantine",
+                                  f"{out_dir}/clean")
+    (V.with_reason(events, reg)
+     .select(*V.ENVELOPE_COLUMNS, "_n", "reason",
+             F.col("reason").isNotNull().alias("failed"))
+     .write.mode("overwrite").partitionBy("failed").parquet(checked))
+    done = spark.read.parquet(checked)
+    failed = F.col("failed").cast("string") == "true"
+    (done.where(failed).select(*V.ENVELOPE_COLUMNS, "reason")
+     .write.mode("overwrite").parquet(quarantine))
+    valid = done.where(~failed).select(
+        F.col("_n").alias("event_name"), "event_timestamp", "event_category", "event_value",
+        normalize_entity("entity_id").alias("entity_id"))
+    valid.dropDuplicates(V.ENVELOPE_COLUMNS).write.mode("overwrite").parquet(clean)
     return quarantine, clean
 
 
