@@ -70,10 +70,16 @@ ACCOUNT_NAMES = ["account_created", "account_updated", "password_changed",
 
 def range_source(spark: SparkSession, n: int, offset: int = 0,
                  partitions: int | None = None) -> DataFrame:
-    """Distributed table of the ``n`` consecutive keys ``offset``..``offset+n-1``."""
+    """Distributed table of the ``n`` consecutive keys ``offset``..``offset+n-1``.
+
+    Without ``partitions`` the range is cut into at least as many slices as
+    the cluster has cores, and into slices of at most ROWS_PER_PARTITION
+    rows for large ``n``.
+    """
     if n < 0:
         raise ValueError("n must not be negative")
-    parts = partitions or max(1, -(-n // ROWS_PER_PARTITION))
+    cores = spark.sparkContext.defaultParallelism
+    parts = partitions or max(1, min(max(n, 1), max(cores, -(-n // ROWS_PER_PARTITION))))
     return spark.range(offset, offset + n, 1, parts)
 
 
