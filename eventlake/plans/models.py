@@ -67,12 +67,17 @@ def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     window, learned from activity before 2026-11-24.
 
     The label is whether the entity placed an order between the cut-off and
-    the window end.  Entities are split into training and held-out sets by
-    keyed hash; every entity is scored, and ``held_out`` marks the rows to
-    measure accuracy on.
+    the window end.  Entities without activity before the cut-off get zero
+    counts and the longest recency.  Entities are split into training and
+    held-out sets by keyed hash; every entity is scored, and ``held_out``
+    marks the rows to measure accuracy on.
     """
     clean = Inputs(spark, folder).clean()
-    feats = entity_features(clean, PROPENSITY_CUTOFF)
+    everyone = clean.select("entity_id").distinct()
+    window_days = (PROPENSITY_CUTOFF - dt.datetime(2026, 11, 1)).days
+    feats = (everyone.join(entity_features(clean, PROPENSITY_CUTOFF), "entity_id", "left")
+             .fillna(0, [c for c in ACTIVITY_FEATURES if c != "days_since_last"])
+             .fillna(float(window_days), ["days_since_last"]))
     later = clean.where((F.col("event_timestamp") >= ts_literal(PROPENSITY_CUTOFF))
                         & (F.col("event_timestamp") < ts_literal(PROPENSITY_END))
                         & (F.col("event_name") == "order_placed"))
