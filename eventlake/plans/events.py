@@ -169,7 +169,7 @@ def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sessionize_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.sessionize_activity(Inputs(spark, folder).clean())
+    return sessions.sessionize_activity(Inputs(spark, folder).clean_table())
 
 
 def entity_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +196,7 @@ def approx_distinct_products_per_entity(spark: SparkSession, folder: str) -> Dat
 
 
 def login_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.login_failure_bursts(Inputs(spark, folder).accounts())
+    return sessions.login_failure_bursts(Inputs(spark, folder).accounts(shared=True))
 
 
 def failed_login_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +225,8 @@ def account_profile_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    return A.account_change_history(A.profile_settings(Inputs(spark, folder).accounts()))
+    settings = A.profile_settings(Inputs(spark, folder).accounts(shared=True))
+    return A.account_change_history(settings)
 
 
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +253,7 @@ def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return O.daily_revenue(Inputs(spark, folder).clean())
+    return O.daily_revenue(Inputs(spark, folder).clean_table())
 
 
 def current_order_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,7 +282,7 @@ def coviewed_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def view_to_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    clean = inp.clean()
+    clean = inp.clean_table()
     return products.view_to_order_conversion(P.parse_product_views(clean),
                                              O.order_lifecycle(clean),
                                              P.explode_order_items(clean))
@@ -289,7 +290,7 @@ def view_to_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_source_attribution(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    clean = inp.clean()
+    clean = inp.clean_table()
     return products.order_source_attribution(P.parse_product_views(clean),
                                              O.order_lifecycle(clean),
                                              P.explode_order_items(clean))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.operators.parse import parse_account_events, parse_product_views
 from eventlake.operators.validate import Registry, clean_event_log, load_registry
 from eventlake.schema import ENVELOPE_COLUMNS
-from eventlake.session import use_utc
+from eventlake.session import new_work_dir, use_utc
 from eventlake.sources.tables import read_table, spread
 
 
@@ -19,6 +19,7 @@ class Inputs:
         self.spark = spark
         self.folder = folder
         self._registry: Registry | None = None
+        self._clean_path: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -38,8 +39,23 @@ class Inputs:
     def clean(self) -> DataFrame:
         return clean_event_log(self.event_log(), self.registry())
 
-    def views(self) -> DataFrame:
-        return parse_product_views(self.clean())
-
-    def accounts(self) -> DataFrame:
-        return parse_account_events(self.clean(), self.registry())
+    def clean_table(self) -> DataFrame:
+        """The clean log written once under the work folder and read back.
+
+        A job that reads the clean log in several branches would otherwise
+        scan and validate the raw log once per branch (each branch's filter
+        is pushed below the deduplication, so nothing is shared); from the
+        written table each branch's filter is a Parquet pushdown.
+        """
+        if self._clean_path is None:
+            path = new_work_dir(self.spark, "clean")
+            self.clean().write.mode("errorifexists").parquet(path)
+            self._clean_path = path
+        return self.spark.read.parquet(self._clean_path)
+
+    def views(self, shared: bool = False) -> DataFrame:
+        return parse_product_views(self.clean_table() if shared else self.clean())
+
+    def accounts(self, shared: bool = False) -> DataFrame:
+        return parse_account_events(self.clean_table() if shared else self.clean(),
+                                    self.registry())

@@ -72,7 +72,7 @@ def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     held-out sets by keyed hash; every entity is scored, and ``held_out``
     marks the rows to measure accuracy on.
     """
-    clean = Inputs(spark, folder).clean()
+    clean = Inputs(spark, folder).clean_table()
     everyone = clean.select("entity_id").distinct()
     window_days = (PROPENSITY_CUTOFF - dt.datetime(2026, 11, 1)).days
     feats = (everyone.join(entity_features(clean, PROPENSITY_CUTOFF), "entity_id", "left")
@@ -127,7 +127,7 @@ def login_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Risk that a login attempt is part of an account takeover, learned
     from failure outcomes: device, browser, location, first use of an
     address and the entity's recent failures."""
-    attempts = login_attempts(Inputs(spark, folder).accounts()) \
+    attempts = login_attempts(Inputs(spark, folder).accounts(shared=True)) \
         .withColumn("_pf", F.log1p(F.col("prior_failures").cast("double")))
     stages = [StringIndexer(inputCols=["device_type", "browser"],
                             outputCols=["_dev_i", "_br_i"], handleInvalid="keep"),
@@ -147,7 +147,8 @@ def login_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 def entity_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Behaviour segments of entities by k-means over scaled log counts of
     views, orders, logins, failures, products and active days."""
-    feats = _log_features(entity_features(Inputs(spark, folder).clean()), ACTIVITY_FEATURES)
+    feats = _log_features(entity_features(Inputs(spark, folder).clean_table()),
+                          ACTIVITY_FEATURES)
     assembler = VectorAssembler(inputCols=[f"_l_{c}" for c in ACTIVITY_FEATURES],
                                 outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True)
