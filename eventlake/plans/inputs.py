@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.operators.parse import parse_account_events, parse_product_views
 from eventlake.operators.validate import Registry, clean_event_log, load_registry
 from eventlake.schema import ENVELOPE_COLUMNS
-from eventlake.session import new_work_dir, use_utc
+from eventlake.session import new_work_dir, use_utc, work_root
 from eventlake.sources.tables import read_table, spread
 
 
 class Inputs:
-    """Tables of one folder; the session is pinned to UTC."""
+    """Tables of one folder; the session is pinned to UTC and has a shared
+    checkpoint folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)
+        work_root(spark)
         self.spark = spark
         self.folder = folder
         self._registry: Registry | None = None
