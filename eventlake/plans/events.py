@@ -161,11 +161,11 @@ def entity_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.retention_cohorts(Inputs(spark, folder).clean())
+    return activity.retention_cohorts(Inputs(spark, folder).clean_table())
 
 
 def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.daily_volume_anomalies(Inputs(spark, folder).clean())
+    return activity.daily_volume_anomalies(Inputs(spark, folder).clean_table())
 
 
 def sessionize_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,7 +277,7 @@ def top_products_by_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coviewed_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return products.coviewed_product_pairs(Inputs(spark, folder).views())
+    return products.coviewed_product_pairs(Inputs(spark, folder).views(shared=True))
 
 
 def view_to_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
