@@ -296,7 +296,7 @@ def order_source_attribution(spark: SparkSession, folder: str) -> DataFrame:
                                              P.explode_order_items(clean))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # DuckDB statements over the input tables stating what the jobs return.
 
 _DAY = "CAST(timezone('UTC', event_timestamp) AS DATE)"

@@ -230,7 +230,7 @@ def order_items(spark: SparkSession, folder: str) -> DataFrame:
         "feed_offset", G.order_items(DRAW_SEED, k, G.Domains(products=100)).alias("items"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # DuckDB statements over the input tables stating what the draw jobs return.
 
 

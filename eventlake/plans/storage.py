@@ -135,7 +135,7 @@ def preview_events(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.preview_events(Inputs(spark, folder).event_log())
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # DuckDB statements over the input tables (registered under their names)
 # stating what the jobs above return.
 
