@@ -156,3 +156,14 @@ def entity_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     model = Pipeline(stages=[assembler, scaler, km]).fit(feats)
     return model.transform(feats).select("entity_id", *ACTIVITY_FEATURES,
                                          F.col("segment").cast("int").alias("segment"))
+
+
+def login_attempt_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every login attempt with the features the risk score learns from: the
+    entity's failures in the 24 hourly buckets before it and whether it is
+    the entity's first use of the address."""
+    attempts = login_attempts(Inputs(spark, folder).accounts(shared=True))
+    return attempts.select("entity_id", "event_timestamp", "event_name", "ip_address",
+                           "device_type", "browser", "location",
+                           F.col("prior_failures").cast("bigint").alias("prior_failures"),
+                           F.col("new_ip").cast("boolean").alias("new_ip"))

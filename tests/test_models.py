@@ -34,3 +34,32 @@ def test_segments_cover_every_entity_once(spark, data_root):
     out = models.entity_segments(spark, os.path.join(data_root, "sf0.01")).collect()
     assert len(out) == len({r.entity_id for r in out})
     assert {r.segment for r in out} <= set(range(5)) and len({r.segment for r in out}) > 1
+
+
+def test_login_attempt_features_match_plain_python(spark, data_root):
+    import datetime as dt
+    from collections import defaultdict
+
+    from eventlake.plans.inputs import Inputs
+
+    path = os.path.join(data_root, "sf0.01")
+    accounts = Inputs(spark, path).accounts()
+    logins = [r for r in accounts.collect() if r.event_name in ("login_success", "login_failed")]
+    epoch = dt.datetime(1970, 1, 1)
+
+    def hour(t):
+        return int((t - epoch).total_seconds() // 3600)
+
+    fails = defaultdict(int)
+    first_use = {}
+    for r in logins:
+        if r.event_name == "login_failed":
+            fails[(r.entity_id, hour(r.event_timestamp))] += 1
+        k = (r.entity_id, r.ip_address)
+        first_use[k] = min(first_use.get(k, r.event_timestamp), r.event_timestamp)
+    got = models.login_attempt_features(spark, path).collect()
+    assert len(got) == len(logins)
+    for r in got:
+        h = hour(r.event_timestamp)
+        assert r.prior_failures == sum(fails[(r.entity_id, h - k)] for k in range(1, 25))
+        assert r.new_ip == (first_use[(r.entity_id, r.ip_address)] == r.event_timestamp)
