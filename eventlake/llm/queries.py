@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import contamination, packing, quality, secrets, similar, warc
+from eventlake.llm import (contamination, hmm, language, packing, perplexity, quality, secrets,
+                           similar, toxicity, warc)
 
 
 def tokenizer_path() -> str:
@@ -66,3 +67,28 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the place in both."""
     return contamination.benchmark_leaks(
         spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page, from its text, markup, address and host."""
+    return language.identify_languages(
+        spark, _table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def sequence_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a hidden Markov model and a unigram model."""
+    return hmm.score_documents(spark, _table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probabilities of low quality and of toxicity for every document."""
+    labels = _table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    found = toxicity.toxicity(_table(spark, folder, "documents"), labels, ["low_quality", "toxic"])
+    return found.select("doc_id", F.col("low_quality").alias("p_low_quality"), F.col("toxic").alias("p_toxic"),
+                        (F.col("toxic") >= 0.5).alias("toxic"))
+
+
+def trusted_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good."""
+    return perplexity.perplexity_report(
+        spark, _table(spark, folder, "documents"), _table(spark, folder, "labels").where("quality = 1"))
