@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from eventlake.llm import (contamination, hmm, language, packing, perplexity, quality, secrets,
                            similar, toxicity, warc)
 
+#: Probability from which a document counts as toxic; missing one costs more than a second look.
+TOXIC_FROM = 0.3
+
 
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -85,7 +88,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     found = toxicity.toxicity(_table(spark, folder, "documents"), labels, ["low_quality", "toxic"])
     return found.select("doc_id", F.col("low_quality").alias("p_low_quality"), F.col("toxic").alias("p_toxic"),
-                        (F.col("toxic") >= 0.5).alias("toxic"))
+                        (F.col("toxic") >= TOXIC_FROM).alias("toxic"))
 
 
 def trusted_perplexity(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ VOCABULARY = 200
 FOLDS = 4
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 25) -> np.ndarray:
+def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, rounds: int = 25) -> np.ndarray:
     """Weights of a logistic regression, by Newton steps; the last one is the constant."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     w = np.zeros(x.shape[1])
