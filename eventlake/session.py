@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -44,3 +44,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in root and root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table under the work root and read it back.
+
+    What follows then starts from files: nothing is computed twice, a lost
+    executor costs no earlier work, and joins are planned with the true size.
+    """
+    path = new_work_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
