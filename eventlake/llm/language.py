@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm import words
 from eventlake.llm.perplexity import SYMBOLS, symbol_runs
-from eventlake.session import new_work_dir
+from eventlake.session import stored
 
 ORDER = 3
 #: Neighbouring runs overlap and depend on each other: a text weighs no more than so many.
@@ -104,11 +104,9 @@ def identify_languages(spark: SparkSession, pages: DataFrame, samples: DataFrame
     if not langs:
         return rows.select("page_id", *(F.lit(None).cast(t).alias(c) for c, t in (
             ("language", "string"), ("probability", "double"), ("text_language", "string"), ("declared", "string"), ("host", "string"))))
-    path = new_work_dir(spark, "languages")
-    (rows.mapInArrow(_evidence(spark.sparkContext.broadcast(model)), "page_id long, host string, domain string, suffix string, "
+    clues = stored(rows.mapInArrow(_evidence(spark.sparkContext.broadcast(model)), "page_id long, host string, domain string, suffix string, "
                      "declared string, text array<double>")
-     .withColumn("seen", _normal([F.col("text")[i] for i in range(len(langs))])).write.parquet(path))
-    clues = spark.read.parquet(path)
+     .withColumn("seen", _normal([F.col("text")[i] for i in range(len(langs))])), "clues")
 
     k = range(len(langs))
     sums = lambda *by: clues.groupBy(*by).agg(F.array(*(F.sum(F.col("seen")[i]) for i in k)).alias(f"by_{by[0] if by else 'all'}"))
@@ -116,7 +114,7 @@ def identify_languages(spark: SparkSession, pages: DataFrame, samples: DataFrame
     total = [1.0 + (x or 0) for x in total]
     joined = clues
     for clue in ("host", "domain", "declared", "suffix"):
-        joined = joined.join(sums(clue), clue)
+        joined = joined.join(stored(sums(clue), clue), clue)
 
     def without_own(name: str, i: int) -> Column:
         return F.greatest(F.col(f"by_{name}")[i] - F.col("seen")[i], F.lit(0.0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.session import new_work_dir
+from eventlake.session import stored
 
 #: Frequent short words of the supported languages.
 COMMON_WORDS = ("the", "of", "and", "to", "in", "is", "that", "for", "was", "with",
@@ -59,10 +59,12 @@ def text_features(docs: DataFrame) -> DataFrame:
     counted = [F.col(f"n_{name}s") for name in _CLASSES]
     other = F.greatest(F.col("word_chars") - sum(counted[1:], counted[0]), F.lit(0))
     seen = F.aggregate("frequent", F.lit(0), lambda a, b: a + b)
-    return rows.select(
-        "_in.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    row = F.struct(
+        *(F.col("_in")[c].alias(c) for c in docs.columns), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         _share(F.array(*counted, other), F.col("word_chars")).alias("classes"),
         _share(F.concat("frequent", F.array(F.col("n_words").cast("int") - seen)), F.col("n_words")).alias("common"))
+    # A later filter does not pass a generator; below it, every count would be worked out again for the filter.
+    return rows.select(F.inline(F.array(row)))
 
 
 def _repeated_words() -> Column:
@@ -107,18 +109,20 @@ def _with_distances(features: DataFrame, references: DataFrame) -> DataFrame:
 def language_references(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Median histograms per language, and distance limits per language and length.
 
-    Only documents that pass the plain rules count.
+    Only documents that pass the plain rules count.  Both are stored first: they
+    have a few rows per language, so Spark then broadcasts them instead of
+    shuffling documents by language.
     """
     plain = features.where(~base_failed()).withColumn("_lang", F.coalesce("lang", F.lit("")))
     middle = lambda name, n: F.array(*(F.percentile_approx(F.col(name)[i], 0.5, 1000) for i in range(n))).alias(name)
     medians = plain.groupBy("_lang").agg(middle("classes", len(_CLASSES) + 1), middle("common", len(COMMON_WORDS) + 1))
-    references = medians.select("_lang", *(
-        _share(F.col(c), F.aggregate(c, F.lit(0.0), lambda a, b: a + b)).alias(f"usual_{c}") for c in ("classes", "common")))
+    references = stored(medians.select("_lang", *(
+        _share(F.col(c), F.aggregate(c, F.lit(0.0), lambda a, b: a + b)).alias(f"usual_{c}") for c in ("classes", "common"))), "references")
     marks = F.array(F.lit(0.1), F.lit(0.5))
     limit = lambda c: (F.percentile_approx(c, marks)[1] * (1 + STEPS) - F.percentile_approx(c, marks)[0] * STEPS)
     limits = (_with_distances(plain.drop("_lang"), references).groupBy("_lang", "_length")
               .agg(limit("class_distance").alias("class_limit"), limit("word_distance").alias("word_limit")))
-    return references, limits
+    return references, stored(limits, "limits")
 
 
 def judge(features: DataFrame, references: DataFrame, limits: DataFrame) -> DataFrame:
@@ -131,10 +135,8 @@ def judge(features: DataFrame, references: DataFrame, limits: DataFrame) -> Data
             .drop("_lang", "_length", "usual_classes", "usual_common", "class_limit", "word_limit"))
 
 
-def _measured(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    path = new_work_dir(spark, "quality")
-    text_features(docs.select("doc_id", "text", "lang")).drop("text").write.parquet(path)
-    return spark.read.parquet(path)
+def _measured(docs: DataFrame) -> DataFrame:
+    return stored(text_features(docs.select("doc_id", "text", "lang")).drop("text"), "quality")
 
 
 def quality_report(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -147,12 +149,12 @@ def quality_report(spark: SparkSession, docs: DataFrame) -> DataFrame:
     count as empty and fail; documents without a language are compared with
     each other; repeated rows are judged one by one.
     """
-    features = _measured(spark, docs)
+    features = _measured(docs)
     return judge(features, *language_references(features))
 
 
 def without_junk(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`quality_report` keeps, all columns unchanged."""
-    learned = language_references(_measured(spark, docs))
+    learned = language_references(_measured(docs))
     rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text", "lang")
     return judge(text_features(rows), *learned).where("kept").select("_row.*")

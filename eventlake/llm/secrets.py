@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm import words
-from eventlake.session import new_work_dir
+from eventlake.session import stored
 
 KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -158,12 +158,10 @@ def discovery_steps(found: DataFrame, false_share: float) -> list[int]:
     return [int(g.argmax()) if g.any() else STEPS for g in good]
 
 
-def _found(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, TextModel]:
+def _found(docs: DataFrame) -> tuple[DataFrame, TextModel]:
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     model = text_model(rows)
-    path = new_work_dir(spark, "secrets")
-    rows.mapInArrow(_scan(model), _FOUND).write.parquet(path)
-    return spark.read.parquet(path), model
+    return stored(rows.mapInArrow(_scan(model), _FOUND), "secrets"), model
 
 
 def secret_spans(spark: SparkSession, docs: DataFrame, false_share: float = 0.01) -> DataFrame:
@@ -177,7 +175,7 @@ def secret_spans(spark: SparkSession, docs: DataFrame, false_share: float = 0.01
     would hardly hold; at most ``false_share`` of those are expected to be
     text.  Null texts have no spans, and repeated rows repeat their result.
     """
-    found, _ = _found(spark, docs)
+    found, _ = _found(docs)
     steps = F.array(*map(F.lit, discovery_steps(found, false_share)))
     random = F.transform(F.filter("likely", lambda c: c["step"] >= F.get(steps, c["length"])),
                          lambda c: F.struct(c["start"].alias("start"), F.lit(3).alias("kind"), c["end"].alias("end")))
@@ -208,6 +206,6 @@ def _mask(model: TextModel, steps: list[int], place: int):
 
 def without_secrets(spark: SparkSession, docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     """``docs`` with every span of :func:`secret_spans` replaced by ``[secret]``."""
-    found, model = _found(spark, docs)
+    found, model = _found(docs)
     steps = discovery_steps(found, false_share)
     return docs.mapInArrow(_mask(model, steps, docs.columns.index("text")), docs.schema)
