@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 #: Windows that may stay partly filled in one task before they are poured together.
 MOST_OPEN = 1024
 #: Words whose ids a task remembers.
-MOST_WORDS = 400_000
+MOST_WORDS = 1_000_000
+#: Texts that are encoded together.
+TEXTS = 500
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
 
@@ -22,8 +24,9 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
 class WordEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit values.
 
-    It suits tokenizers whose tokens never reach over white space: each word
-    is then encoded once and remembered.
+    It suits tokenizers that ignore case and whose tokens never reach over
+    white space or from a letter to a mark: each word is then encoded once and
+    remembered, whatever its case and the comma or full stop behind it.
     """
 
     def __init__(self, tokenizer: str, end_id: int):
@@ -34,17 +37,38 @@ class WordEncoder:
         self.end = np.uint32(end_id).tobytes()
         self.known: dict[str, bytes] = {"": b""}
 
-    def __call__(self, text: str) -> bytes:
-        found = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        known = self.known
-        if new := [w for w in set(found) if w not in known]:
-            if len(known) + len(new) > MOST_WORDS:
-                known.clear()
-                known[""] = b""
-                new = [w for w in set(found) if w]
-            for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(code.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, found)) + self.end
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        known, found = self.known, set().union(*split)
+        if len(known) + 2 * len(found) > MOST_WORDS:
+            known.clear()
+            known[""] = b""
+        stems = {w: self._stem(w) for w in found if w not in known}
+        bare = list({part for parts in stems.values() for part in parts if part not in known})
+        for word, code in zip(bare, self.tokenizer.encode_batch_fast(bare, add_special_tokens=False)):
+            known[word] = np.array(code.ids, "<u4").tobytes()
+        for word, (stem, mark) in stems.items():
+            known[word] = known[stem] + known[mark]
+        for words in split:
+            yield b"".join(map(known.__getitem__, words)) + self.end
+
+    @staticmethod
+    def _stem(word: str) -> tuple[str, str]:
+        """The part of a word that is encoded, and the mark behind it."""
+        stem, mark = (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].isalpha() else (word, "")
+        return (stem.lower() if stem.isascii() and stem.isalpha() else stem), mark
+
+
+_encoders: dict[tuple[int, int], WordEncoder] = {}
+
+
+def _encoder(tokenizer: str, end_id: int) -> WordEncoder:
+    """The encoder of this Python worker, which outlives a task with the words it knows."""
+    key = (hash(tokenizer), end_id)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = WordEncoder(tokenizer, end_id)
+    return _encoders[key]
 
 
 class Windows:
@@ -142,7 +166,7 @@ class Windows:
 
 def _pieces(tokenizer, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer.value, end_id)
+        encode = _encoder(tokenizer.value, end_id)
         windows = Windows(size, TaskContext.get().partitionId() << 33)
 
         def take():
@@ -153,9 +177,12 @@ def _pieces(tokenizer, size: int, end_id: int):
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                windows.add(doc_id, encode(text.as_py() or ""))
-                if len(windows.done) >= 2000:
+            for start in range(0, len(batch), TEXTS):
+                part = batch.slice(start, TEXTS)
+                texts = [t or "" for t in part["text"].to_pylist()]
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(texts)):
+                    windows.add(doc_id, ids)
+                if windows.done:
                     yield take()
         windows.finish()
         if windows.done:
