@@ -16,9 +16,6 @@ _OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
 
 INTEGRAL_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
-# Nesting depth of payload objects that top_level_types flattens.
-_MAX_DEPTH = 6
-
 
 def parse_json_text(text: Column | str) -> Column:
     """Variant of JSON text, NULL unless the text is one JSON object and
@@ -33,20 +30,25 @@ def parse_object(text: Column | str) -> Column:
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
-def top_level_types(schema: Column) -> Column:
-    """Map of top-level key -> type name from ``schema_of_variant`` text.
+def top_level_types(v: Column) -> Column:
+    """Map of top-level key -> type name of a variant object.
 
-    ``OBJECT<a: STRING, b: ARRAY<OBJECT<x: BIGINT>>>`` gives
-    ``{a: STRING, b: ARRAY<OBJECT>}``: nested field lists are dropped, so
-    one schema computation per row answers every presence and type check.
-    NULL unless the schema is an object.
+    Keys are exact, whatever characters they hold.  A nested object is
+    OBJECT; an array is ARRAY<OBJECT> if every element is an object,
+    ARRAY<VOID> if it is empty and ARRAY otherwise.  NULL unless ``v`` is an
+    object.
     """
-    inner = F.regexp_extract(schema, r"^OBJECT<(.*)>$", 1)
-    for _ in range(_MAX_DEPTH):
-        inner = F.regexp_replace(inner, r"<[^<>]*:[^<>]*>", "")
-    return F.when(schema.startswith("OBJECT<"),
-                  F.when(inner == "", F.create_map().cast("map<string,string>"))
-                  .otherwise(F.str_to_map(inner, F.lit(", "), F.lit(": "))))
+    def name(value: Column) -> Column:
+        schema = F.schema_of_variant(value)
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        objects = F.forall(elements, lambda e: F.coalesce(
+            F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+        return (F.when(schema.startswith("OBJECT"), "OBJECT")
+                .when(schema.startswith("ARRAY"), F.when(F.size(elements) == 0, "ARRAY<VOID>")
+                      .when(objects, "ARRAY<OBJECT>").otherwise("ARRAY"))
+                .otherwise(F.coalesce(schema, F.lit("VOID"))))
+    return F.transform_values(F.try_variant_get(v, "$", "map<string,variant>"),
+                              lambda _, value: name(value))
 
 
 def type_is(t: Column, ddl_type: str) -> Column:

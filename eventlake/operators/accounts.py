@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators.components import connected_components
 from eventlake.operators.ordered import next_values, previous_values, time_bucket
 
 PROFILE_FIELDS = ["email", "name", "address", "phone"]
@@ -134,34 +135,16 @@ def email_edges(accounts: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, left: str,
-                         right: str) -> DataFrame:
-    """Label every ``left`` vertex with the smallest ``left`` vertex of its
-    component in the bipartite graph given by ``edges``.
+def linked_accounts(accounts: DataFrame) -> DataFrame:
+    """Entities sharing an email, grouped transitively (groups of two or more).
 
-    Minimum labels spread over the edges until no label changes; each round
-    is two joins and two grouped minima, and its result is checkpointed to
-    the shared checkpoint folder so lineage stays short.
+    Every entity of an email is linked with the smallest one, so a widely
+    shared email gives as many edges as entities, not pairs of them.
     """
-    e = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).distinct()
-    e = e.checkpoint()
-    labels = e.select("u").distinct().withColumn("label", F.col("u")).checkpoint()
-    while True:
-        right_labels = (e.join(labels, "u").groupBy("v").agg(F.min("label").alias("vlabel")))
-        proposed = (e.join(right_labels, "v").groupBy("u").agg(F.min("vlabel").alias("new")))
-        updated = (labels.join(proposed, "u", "left")
-                   .select("u", F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.col("new") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.select(F.col("u").alias(left), F.col("label").alias("component"))
-
-
-def linked_accounts(spark: SparkSession, accounts: DataFrame) -> DataFrame:
-    """Entities sharing an email, grouped transitively (groups of two or more)."""
-    comp = connected_components(spark, email_edges(accounts), "entity_id", "email")
+    uses = email_edges(accounts)
+    first = uses.groupBy("email").agg(F.min("entity_id").alias("v"))
+    edges = uses.join(first, "email").select(F.col("entity_id").alias("u"), "v")
+    comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (comp.join(sizes, "component").where(F.col("group_size") >= 2)
-            .select("entity_id", F.col("component").alias("group_id"), "group_size"))
+            .select(F.col("u").alias("entity_id"), F.col("component").alias("group_id"), "group_size"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.functions.dates import event_date, ts_literal
 from eventlake.functions.names import normalize_entity
 from eventlake.schema import ENVELOPE_COLUMNS
 
@@ -70,8 +71,8 @@ def retention_cohorts(clean: DataFrame) -> DataFrame:
 def late_event_report(events: DataFrame, window_start: dt.date) -> DataFrame:
     """Raw events dated before the load window, per event day and category."""
     start = F.lit(window_start.isoformat()).cast("date")
-    late = events.where(F.col("event_timestamp") < F.lit(
-        dt.datetime.combine(window_start, dt.time())).cast("timestamp"))
+    late = events.where(F.col("event_timestamp") < ts_literal(
+        dt.datetime.combine(window_start, dt.time())))
     return (late.groupBy(event_date().alias("event_date"), "event_category")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.countDistinct(normalize_entity("entity_id")).alias("n_entities"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.dates import ts_literal
 from eventlake.operators.parse import cents, first_order_payloads, parse_orders
 from eventlake.schema import ORDER_STAGES
 
@@ -53,7 +54,7 @@ def order_funnel(lifecycle: DataFrame) -> DataFrame:
 
 def stale_orders(lifecycle: DataFrame, cutoff: dt.datetime, days: int = 7) -> DataFrame:
     """Orders placed at least ``days`` before ``cutoff`` and not delivered."""
-    limit = F.lit(cutoff - dt.timedelta(days=days)).cast("timestamp")
+    limit = ts_literal(cutoff - dt.timedelta(days=days))
     stage_at = None
     for s, c in STAGE_COLUMNS.items():
         cond = F.col("final_stage") == s

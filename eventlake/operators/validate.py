@@ -153,7 +153,7 @@ def with_parsed_payload(events: DataFrame) -> DataFrame:
     s = F.schema_of_variant("_p")
     return parsed.select("*", F.inline(F.array(F.struct(
         F.when(s.startswith("OBJECT"), F.col("_p")).alias("_v"),
-        top_level_types(s).alias("_t"))))).drop("_p")
+        F.when(s.startswith("OBJECT"), top_level_types(F.col("_p"))).alias("_t"))))).drop("_p")
 
 
 def with_reason(events: DataFrame, reg: Registry) -> DataFrame:
@@ -233,14 +233,12 @@ def payload_key_drift(events: DataFrame, reg: Registry) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def _value_text(num: Column, ddl_type: str) -> Column:
-    if ddl_type in ("int", "integer", "bigint", "long"):
-        return num.cast("bigint").cast("string")
-    return num.cast("string")
-
-
 def payload_field_profile(events: DataFrame, reg: Registry) -> DataFrame:
-    """Presence, distinct values and value range of every registered field."""
+    """Presence, distinct values and value range of every registered field.
+
+    Values are grouped before fields are, so no distinct count multiplies
+    rows; a field whose event never occurs has zero counts.
+    """
     v = F.col("_v")
     base = _registered_objects(events, reg)
     per_name = {}
@@ -250,42 +248,33 @@ def payload_field_profile(events: DataFrame, reg: Registry) -> DataFrame:
             kind = f.type.strip().lower()
             fits = type_is(F.element_at(F.col("_t"), F.lit(f.name)), f.type)
             s = F.when(fits, typed(v, f.name, "string")) if kind == "string" else F.lit(None).cast("string")
-            num = (F.when(fits, typed(v, f.name, "double"))
-                   if kind in ("double", "float", "int", "integer", "bigint", "long")
+            num = (F.when(fits, typed(v, f.name, "double")) if kind in ("double", "float")
                    else F.lit(None).cast("double"))
+            whole = (F.when(fits, typed(v, f.name, "bigint")) if type_kind(kind) == "int"
+                     else F.lit(None).cast("bigint"))
             b = F.when(fits, typed(v, f.name, "boolean")) if kind == "boolean" else F.lit(None).cast("boolean")
             elems.append(F.struct(F.lit(f.name).alias("field_name"),
                                   F.lit(kind).alias("kind"),
                                   present_in(F.col("_t"), f.name).alias("present"),
-                                  s.alias("s"), num.alias("d"), b.alias("b")))
+                                  s.alias("s"), num.alias("d"), whole.alias("i"),
+                                  b.alias("b")))
         per_name[name] = F.array(*elems)
     exploded = base.select("event_name", F.inline(_by_name(
         F.col("event_name"), per_name, F.lit(None))))
-    agg = exploded.groupBy("event_name", "field_name", "kind").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("present"), 1)).alias("n_present"),
-        F.countDistinct("s").alias("ds"), F.countDistinct("d").alias("dd"),
-        F.countDistinct("b").alias("db"),
-        F.min("s").alias("min_s"), F.max("s").alias("max_s"),
-        F.min("d").alias("min_d"), F.max("d").alias("max_d"),
-        F.min(F.col("b").cast("int")).alias("min_b"),
-        F.max(F.col("b").cast("int")).alias("max_b"))
-    kind = F.col("kind")
-    is_int = kind.isin("int", "integer", "bigint", "long")
-    is_num = is_int | kind.isin("double", "float")
-
-    def num_text(c: str) -> Column:
-        return F.when(is_int, F.col(c).cast("bigint").cast("string")).otherwise(
-            F.col(c).cast("string"))
-
-    def bool_text(c: str) -> Column:
-        return F.when(F.col(c) == 1, "true").when(F.col(c) == 0, "false")
-
-    def pick(s: Column, d: Column, b: Column) -> Column:
-        return F.when(kind == "string", s).when(is_num, d).when(kind == "boolean", b)
-
-    return agg.select(
-        "event_name", "field_name", "n_rows", "n_present",
-        pick(F.col("ds"), F.col("dd"), F.col("db")).cast("bigint").alias("n_distinct"),
-        pick(F.col("min_s"), num_text("min_d"), bool_text("min_b")).alias("min_value"),
-        pick(F.col("max_s"), num_text("max_d"), bool_text("max_b")).alias("max_value"))
+    text = (F.when(F.col("kind") == "boolean", F.col("b").cast("string"))
+            .otherwise(F.coalesce("s", F.col("i").cast("string"), F.col("d").cast("string"))))
+    values = (exploded.withColumn("text", text).groupBy("event_name", "field_name", "text", "i", "d")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("present").alias("n_present")))
+    number = F.coalesce(F.col("i").cast("decimal(38,18)"), F.lit(0).cast("decimal(38,18)"))
+    order = F.struct(number, F.coalesce("d", F.lit(0.0)), "text")
+    found = values.groupBy("event_name", "field_name").agg(
+        F.sum("n").alias("n_rows"), F.sum("n_present").alias("n_present"),
+        F.count("text").alias("n_distinct"),
+        F.min(F.when(F.col("text").isNotNull(), order))["text"].alias("min_value"),
+        F.max(F.when(F.col("text").isNotNull(), order))["text"].alias("max_value"))
+    registered = events.sparkSession.createDataFrame(
+        [(name, f.name, type_kind(f.type) != "objects") for name, fs in reg.fields.items() for f in fs],
+        "event_name string, field_name string, single boolean")
+    return (registered.join(found, ["event_name", "field_name"], "left")
+            .fillna(0, ["n_rows", "n_present", "n_distinct"])
+            .withColumn("n_distinct", F.when(F.col("single"), F.col("n_distinct"))).drop("single"))

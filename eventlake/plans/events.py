@@ -230,7 +230,7 @@ def account_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return A.linked_accounts(spark, Inputs(spark, folder).accounts())
+    return A.linked_accounts(Inputs(spark, folder).accounts())
 
 
 # ------------------------------------------------------------------ orders

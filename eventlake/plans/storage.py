@@ -88,7 +88,7 @@ def lookup_entity(spark: SparkSession, dated_path: str, entity: str,
     """Stored events of one entity on the UTC dates first..last, reading
     only those day directories."""
     df = store.scan_dated(spark, dated_path)
-    return (df.where(store.between_days(first, last))
+    return (df.where(store.between_days(first, last, with_unknown=False))
             .where(F.col("Date").between(F.lit(first), F.lit(last)))
             .where(normalize_entity("entity_id") == entity.strip().lower())
             .select("event_name", "event_timestamp", "event_category", "event_value",

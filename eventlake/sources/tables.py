@@ -16,14 +16,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+#: Tables above this size are never shuffled just to use more cores.
+SMALL_BYTES = 256 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
+    """Spread a small table that has fewer partitions than the cluster has cores.
 
-    A large table already arrives in many splits and is returned as is; a
-    small one (a single row group, say) would otherwise run every later
-    CPU-heavy step, such as JSON parsing, in one task.
+    A single row group would otherwise run every later CPU-heavy step, such
+    as JSON parsing, in one task.  Tables of more than SMALL_BYTES are
+    returned as they are: their splits are the better partitions.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(size.toString()) <= SMALL_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

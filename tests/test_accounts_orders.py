@@ -40,7 +40,7 @@ def test_linked_accounts_match_union_find(spark, data_root):
             for e in members:
                 want[e] = (min(members), len(members))
     got = {r.entity_id: (r.group_id, r.group_size)
-           for r in A.linked_accounts(spark, accounts).collect()}
+           for r in A.linked_accounts(accounts).collect()}
     assert got == want
 
 
@@ -57,7 +57,7 @@ def test_linked_accounts_chain(spark):
                                      "field_updated string, previous_value string, "
                                      "new_value string") \
         .withColumn("email", F.lower(F.trim("email")))
-    got = {r.entity_id: (r.group_id, r.group_size) for r in A.linked_accounts(spark, df).collect()}
+    got = {r.entity_id: (r.group_id, r.group_size) for r in A.linked_accounts(df).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "e": ("e", 2), "f": ("e", 2)}
 
 
