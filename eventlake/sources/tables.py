@@ -29,6 +29,6 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(size.toString()) <= SMALL_BYTES and df.rdd.getNumPartitions() < cores:
+    if int(str(size)) <= SMALL_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
