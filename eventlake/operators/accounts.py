@@ -101,6 +101,28 @@ def profile_view(table: DataFrame) -> DataFrame:
                         .alias("updated_at"))
 
 
+def merge_profile_batch(table: str | None, settings: DataFrame, target: str) -> DataFrame:
+    """Merge new settings into the stored profile table and publish the result.
+
+    The merged table is written to ``target``, a new folder, so readers of
+    ``table`` (None: no table yet) are never disturbed and a failed merge
+    leaves it whole.  Returns the rows that the batch inserted or changed,
+    with ``change``.
+    """
+    spark = settings.sparkSession
+    current = spark.read.parquet(table) if table else None
+    merge_profiles(current, profile_batch(settings)).write.parquet(target)
+    after = profile_view(spark.read.parquet(target))
+    if current is None:
+        return after.withColumn("change", F.lit("inserted"))
+    columns = [*PROFILE_FIELDS, "updated_at"]
+    before = profile_view(current).select("entity_id", F.struct(*columns).alias("_before"))
+    return (after.join(before, "entity_id", "left")
+            .where(~F.col("_before").eqNullSafe(F.struct(*columns)))
+            .withColumn("change", F.when(F.col("_before").isNull(), "inserted").otherwise("updated"))
+            .drop("_before"))
+
+
 def account_change_history(settings: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Validity intervals of each entity's profile values per field.
 
