@@ -3,60 +3,88 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.llm import words
+
 #: Windows that may stay partly filled in one task before they are poured together.
 MOST_OPEN = 1024
 #: Words whose ids a task remembers.
 MOST_WORDS = 1_000_000
-#: Texts that are encoded together.
-TEXTS = 500
+#: Bytes of text that are encoded together, in whole documents.
+TEXT_BYTES = 1 << 23
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
 
 
+#: A word as letters that have one form in Unicode, and what follows them from an ASCII mark or digit on.
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)((?:[!-@\[-`{-~].*)?)", re.DOTALL)
+
+
 class WordEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit values.
 
-    It suits tokenizers that ignore case and whose tokens never reach over
-    white space or from a letter to a mark: each word is then encoded once and
-    remembered, whatever its case and the comma or full stop behind it.
+    It suits byte-level tokenizers that ignore case and whose tokens never
+    reach over white space or from a letter to a mark: each word is then
+    encoded once and remembered, whatever its case and the marks behind it.
+    Plain letters need no normalising and go to the merge model directly.
     """
 
     def __init__(self, tokenizer: str, end_id: int):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.end = np.uint32(end_id).tobytes()
         self.known: dict[str, bytes] = {"": b""}
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        known, found = self.known, set().union(*split)
-        if len(known) + 2 * len(found) > MOST_WORDS:
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, its end included; null counts as empty."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        found = split.flatten().dictionary_encode()
+        codes = self._codes(found.dictionary.to_pylist())
+        length = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        start = np.cumsum(length) - length
+        ids = np.frombuffer(b"".join(codes), "<u4")
+        word = found.indices.to_numpy()
+        length, start = length[word], start[word]
+        until = np.concatenate([[0], np.cumsum(length)])
+        ids = ids[np.repeat(start - until[:-1], length) + np.arange(until[-1])]
+        bounds = until[np.asarray(split.offsets) - split.offsets[0].as_py()].tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            yield ids[a:b].tobytes() + self.end
+
+    def _codes(self, found: list[str]) -> list[bytes]:
+        """The ids of each of these distinct words."""
+        known = self.known
+        if len(known) + len(found) > MOST_WORDS:
             known.clear()
             known[""] = b""
-        stems = {w: self._stem(w) for w in found if w not in known}
-        bare = list({part for parts in stems.values() for part in parts if part not in known})
-        for word, code in zip(bare, self.tokenizer.encode_batch_fast(bare, add_special_tokens=False)):
-            known[word] = np.array(code.ids, "<u4").tobytes()
-        for word, (stem, mark) in stems.items():
-            known[word] = known[stem] + known[mark]
-        for words in split:
-            yield b"".join(map(known.__getitem__, words)) + self.end
-
-    @staticmethod
-    def _stem(word: str) -> tuple[str, str]:
-        """The part of a word that is encoded, and the mark behind it."""
-        stem, mark = (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].isalpha() else (word, "")
-        return (stem.lower() if stem.isascii() and stem.isalpha() else stem), mark
+        fresh = [w for w in found if w not in known]
+        letters, rests = [], []  # lists of text: tuples would keep the garbage collector busy
+        for word in fresh:
+            match = _WORD.fullmatch(word)
+            letters.append(match[1].lower() if match else "")
+            rests.append(match[2] if match else word)
+        for tokenizer, parts in ((self.letters, letters), (self.tokenizer, rests)):
+            new = [w for w in set(parts) if w not in known]
+            for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                known[word] = array("I", code.ids).tobytes()
+        for word, first, rest in zip(fresh, letters, rests):
+            known[word] = known[first] + known[rest]
+        return [known[w] for w in found]
 
 
 _encoders: dict[tuple[int, int], WordEncoder] = {}
@@ -177,10 +205,10 @@ def _pieces(tokenizer, size: int, end_id: int):
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
         for batch in batches:
-            for start in range(0, len(batch), TEXTS):
-                part = batch.slice(start, TEXTS)
-                texts = [t or "" for t in part["text"].to_pylist()]
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(texts)):
+            _, offsets = words.buffers(batch["text"])
+            for a, b in words.slices(offsets, TEXT_BYTES):
+                part = batch.slice(a, b - a)
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(part["text"])):
                     windows.add(doc_id, ids)
                 if windows.done:
                     yield take()
