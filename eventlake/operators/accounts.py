@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.components import connected_components
-from eventlake.operators.ordered import next_values, previous_values, time_bucket
+from eventlake.operators.merge import changed_rows
+from eventlake.operators.ordered import next_values, previous_values, running_max, time_bucket
 
 PROFILE_FIELDS = ["email", "name", "address", "phone"]
 
@@ -112,15 +113,8 @@ def merge_profile_batch(table: str | None, settings: DataFrame, target: str) ->
     spark = settings.sparkSession
     current = spark.read.parquet(table) if table else None
     merge_profiles(current, profile_batch(settings)).write.parquet(target)
-    after = profile_view(spark.read.parquet(target))
-    if current is None:
-        return after.withColumn("change", F.lit("inserted"))
-    columns = [*PROFILE_FIELDS, "updated_at"]
-    before = profile_view(current).select("entity_id", F.struct(*columns).alias("_before"))
-    return (after.join(before, "entity_id", "left")
-            .where(~F.col("_before").eqNullSafe(F.struct(*columns)))
-            .withColumn("change", F.when(F.col("_before").isNull(), "inserted").otherwise("updated"))
-            .drop("_before"))
+    return changed_rows(None if current is None else profile_view(current),
+                        profile_view(spark.read.parquet(target)), "entity_id")
 
 
 def account_change_history(settings: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
@@ -142,6 +136,28 @@ def account_change_history(settings: DataFrame, bucket_seconds: int = 86_400) ->
                       F.col("next_event_timestamp").alias("valid_to"))
 
 
+def profiles_at(moments: DataFrame, settings: DataFrame, key: str, at: str) -> DataFrame:
+    """``moments`` (``key``, entity_id, ``at``) with the profile in force then.
+
+    A field's value is the latest one set up to and including that time
+    (equal times: larger value), null if there was none.  Moments and settings
+    are ordered together in daily buckets, so an entity with many of both is
+    neither paired up nor put in one task.
+    """
+    fields = F.explode(F.array(*map(F.lit, PROFILE_FIELDS)))
+    asked = moments.select(key, "entity_id", F.col(at).alias("_at"), fields.alias("field"))
+    known = (settings.where(F.col("value").isNotNull() & F.col("field").isin(*PROFILE_FIELDS))
+             .select("entity_id", "field", F.col("event_timestamp").alias("_at"),
+                     F.struct(F.col("event_timestamp").alias("at"), "value").alias("_set")))
+    rows = (asked.unionByName(known, allowMissingColumns=True)
+            .withColumn("_bucket", time_bucket("_at", 86_400)))
+    found = (running_max(rows, ["entity_id", "field"], "_at", "_set", "_bucket", "_now")
+             .where(F.col(key).isNotNull()))
+    return found.groupBy(key).agg(
+        F.first("entity_id").alias("entity_id"), F.first("_at").alias(at),
+        *[F.max(F.when(F.col("field") == f, F.col("_now.value"))).alias(f) for f in PROFILE_FIELDS])
+
+
 # ------------------------------------------------------------- identities
 
 

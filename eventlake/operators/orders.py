@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.dates import ts_literal
+from eventlake.operators.merge import changed_rows
 from eventlake.operators.parse import cents, first_order_payloads, parse_orders
 from eventlake.schema import ORDER_STAGES
 
@@ -127,3 +128,17 @@ def order_status_view(table: DataFrame) -> DataFrame:
                         stage_name(-F.col("_best.neg_rank")).alias("status"),
                         F.col("_best.at").alias("status_at"),
                         F.size("_events").cast("bigint").alias("n_events"))
+
+
+def merge_order_batch(table: str | None, clean: DataFrame, target: str) -> DataFrame:
+    """Merge clean order events into the stored status table and publish it.
+
+    The merged table goes to ``target``, a new folder, so readers of
+    ``table`` (None: no table yet) are not disturbed.  Returns the rows that
+    the batch inserted or changed, with ``change``.
+    """
+    spark = clean.sparkSession
+    current = spark.read.parquet(table) if table else None
+    merge_order_status(current, status_candidates(clean)).write.parquet(target)
+    return changed_rows(None if current is None else order_status_view(current),
+                        order_status_view(spark.read.parquet(target)), "order_id")

@@ -109,3 +109,23 @@ def order_source_attribution(views: DataFrame, lifecycle: DataFrame, items: Data
             .select("order_id", F.col("_t.source_page").alias("source_page"),
                     F.col("_t.viewed_at").alias("viewed_at"),
                     F.coalesce("n_touches", F.lit(0)).cast("bigint").alias("n_touches")))
+
+
+def product_catalog(views: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per product found in views or order items.
+
+    Its category is the one most views carry (ties: smallest), its usual price
+    the one most items carry (ties: lowest).  Values are counted before they
+    are compared, so a popular product is reduced where its rows are.
+    """
+    n = F.count(F.lit(1)).alias("n")
+    ranked = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct((-F.col("n")).alias("neg_n"), c)))
+    seen = (views.where("product_id IS NOT NULL").groupBy("product_id", "category").agg(n)
+            .groupBy("product_id").agg(ranked("category").alias("top"), F.sum("n").alias("n_views"))
+            .select("product_id", F.col("top.category").alias("category"),
+                    (-F.col("top.neg_n") / F.col("n_views")).alias("category_share")))
+    sold = (items.where("product_id IS NOT NULL").groupBy("product_id", "price").agg(n)
+            .groupBy("product_id").agg(ranked("price").alias("top"), F.min("price").alias("min_price"),
+                                       F.max("price").alias("max_price"))
+            .select("product_id", F.col("top.price").alias("usual_price"), "min_price", "max_price"))
+    return seen.join(sold, "product_id", "full")

@@ -14,7 +14,8 @@ from eventlake.operators import (accounts as A, activity, orders as O, parse as
 from eventlake.operators.generate import event_envelope as envelope
 from eventlake.operators.sample import entity_sample as sample_entities
 from eventlake.plans.inputs import Inputs
-from eventlake.session import new_work_dir
+from eventlake.session import new_work_dir, stored
+from eventlake.sources import store
 
 # Start of the load window of the event log; earlier events are late.
 WINDOW_START = dt.date(2026, 11, 1)
@@ -25,29 +26,66 @@ ORDER_CUTOFF = dt.datetime(2026, 12, 1)
 # ------------------------------------------------------------------ quality
 
 
-def validate_and_store(spark: SparkSession, events: DataFrame, reg: V.Registry,
-                       out_dir: str) -> tuple[str, str]:
-    """Write the quarantine table (failing rows with reason) and the clean
-    table (valid rows, normalised, deduplicated); return both paths.
+def _check_and_quarantine(spark: SparkSession, events: DataFrame, reg: V.Registry,
+                          out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Validate once and write the quarantine table (failing rows with reason).
 
-    Validation runs once: every occurrence is written with its reason,
-    partitioned by whether it failed, and both tables are read from there.
+    Every occurrence is written with its reason, partitioned by whether it
+    failed.  Returns that table and the clean rows (valid, normalised,
+    deduplicated) read from it.
     """
-    checked, quarantine, clean = (f"{out_dir}/checked", f"{out_dir}/quarantine",
-                                  f"{out_dir}/clean")
     (V.with_reason(events, reg)
      .select(*V.ENVELOPE_COLUMNS, "_n", "reason",
              F.col("reason").isNotNull().alias("failed"))
-     .write.mode("overwrite").partitionBy("failed").parquet(checked))
-    done = spark.read.parquet(checked)
+     .write.mode("overwrite").partitionBy("failed").parquet(f"{out_dir}/checked"))
+    done = spark.read.parquet(f"{out_dir}/checked")
     failed = F.col("failed").cast("string") == "true"
     (done.where(failed).select(*V.ENVELOPE_COLUMNS, "reason")
-     .write.mode("overwrite").parquet(quarantine))
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
     valid = done.where(~failed).select(
         F.col("_n").alias("event_name"), "event_timestamp", "event_category", "event_value",
         normalize_entity("entity_id").alias("entity_id"))
-    valid.dropDuplicates(V.ENVELOPE_COLUMNS).write.mode("overwrite").parquet(clean)
-    return quarantine, clean
+    return done, valid.dropDuplicates(V.ENVELOPE_COLUMNS)
+
+
+def validate_and_store(spark: SparkSession, events: DataFrame, reg: V.Registry,
+                       out_dir: str) -> tuple[str, str]:
+    """Write the quarantine table and the clean table; return both paths."""
+    _, clean = _check_and_quarantine(spark, events, reg, out_dir)
+    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    return f"{out_dir}/quarantine", f"{out_dir}/clean"
+
+
+def store_warehouse(spark: SparkSession, events: DataFrame, reg: V.Registry,
+                    out_dir: str) -> DataFrame:
+    """Clean the raw log once into tables under ``out_dir`` that later jobs read.
+
+    ``clean`` has the dated layout; ``product_views``, ``order_items`` and
+    ``account_events`` are built from it, ``quarantine`` holds rejected rows.
+    Existing tables are replaced.  Returns the ledger: per UTC date and
+    category, what became of every raw row.
+    """
+    checked, valid = _check_and_quarantine(spark, events, reg, out_dir)
+    store.write_by_date(store.with_date_columns(valid), f"{out_dir}/clean")
+    clean = store.scan_dated(spark, f"{out_dir}/clean").select(*V.ENVELOPE_COLUMNS)
+    for name, table in (("product_views", P.parse_product_views(clean)),
+                        ("order_items", P.explode_order_items(clean)),
+                        ("account_events", P.parse_account_events(clean, reg))):
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    group = [F.to_date("event_timestamp").alias("event_date"), "event_category"]
+    rows = (checked.select(*group, F.lit(1).alias("raw"), F.col("reason").isNotNull().cast("int").alias("bad"),
+                           F.lit(0).alias("kept"))
+            .unionByName(clean.select(*group, F.lit(0).alias("raw"), F.lit(0).alias("bad"), F.lit(1).alias("kept"))))
+    return (rows.groupBy("event_date", "event_category")
+            .agg(F.sum("raw").alias("n_raw"), F.sum("bad").alias("n_rejected"), F.sum("kept").alias("n_clean"))
+            .select("event_date", "event_category", "n_raw", "n_rejected",
+                    (F.col("n_raw") - F.col("n_rejected") - F.col("n_clean")).alias("n_repeats"), "n_clean"))
+
+
+def load_clean_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clean log and its typed tables; the ledger of all raw rows."""
+    inp = Inputs(spark, folder)
+    return store_warehouse(spark, inp.event_log(), inp.registry(), new_work_dir(spark, "warehouse"))
 
 
 def quarantine_invalid_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,6 +267,13 @@ def account_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return A.account_change_history(settings)
 
 
+def order_profile_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every placed order with the customer's profile at that time."""
+    inp = Inputs(spark, folder)
+    placed = O.order_lifecycle(inp.clean_table()).where("placed_at IS NOT NULL")
+    return A.profiles_at(placed, A.profile_settings(inp.accounts(shared=True)), "order_id", "placed_at")
+
+
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return A.linked_accounts(Inputs(spark, folder).accounts())
 
@@ -276,6 +321,13 @@ def top_products_by_views(spark: SparkSession, folder: str) -> DataFrame:
     return products.top_products_by_views(Inputs(spark, folder).views())
 
 
+def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The product table that the log implies, written and read back."""
+    clean = Inputs(spark, folder).clean_table()
+    return stored(products.product_catalog(P.parse_product_views(clean), P.explode_order_items(clean)),
+                  "products")
+
+
 def coviewed_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return products.coviewed_product_pairs(Inputs(spark, folder).views(shared=True))
 
