@@ -68,14 +68,16 @@ def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
     The label is whether the entity placed an order between the cut-off and
     the window end.  Entities without activity before the cut-off get zero
-    counts and the longest recency.  Entities are split into training and
-    held-out sets by keyed hash; every entity is scored, and ``held_out``
-    marks the rows to measure accuracy on.
+    counts and the longest recency; they are scored only, because later
+    activity alone makes them known.  The others are split into training and
+    held-out sets by keyed hash, and ``held_out`` marks the rows to measure
+    accuracy on.
     """
     clean = Inputs(spark, folder).clean_table()
     everyone = clean.select("entity_id").distinct()
     window_days = (PROPENSITY_CUTOFF - dt.datetime(2026, 11, 1)).days
     feats = (everyone.join(entity_features(clean, PROPENSITY_CUTOFF), "entity_id", "left")
+             .withColumn("_active", F.col("days_since_last").isNotNull())
              .fillna(0, [c for c in ACTIVITY_FEATURES if c != "days_since_last"])
              .fillna(float(window_days), ["days_since_last"]))
     later = clean.where((F.col("event_timestamp") >= ts_literal(PROPENSITY_CUTOFF))
@@ -84,12 +86,13 @@ def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     buyers = later.select("entity_id").distinct().withColumn("label", F.lit(1.0))
     data = (feats.join(buyers, "entity_id", "left").fillna(0.0, ["label"])
             .withColumn("held_out", F.pmod(keyed_hash(SEED, "propensity.split",
-                                                      F.col("entity_id")), F.lit(5)) == 0))
+                                                      F.col("entity_id")), F.lit(5)) == 0)
+            .withColumn("held_out", F.col("held_out") & F.col("_active")))
     data = _log_features(data, ACTIVITY_FEATURES)
     assembler = VectorAssembler(inputCols=[f"_l_{c}" for c in ACTIVITY_FEATURES],
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, lr]).fit(data.where(~F.col("held_out")))
+    model = Pipeline(stages=[assembler, lr]).fit(data.where("_active AND NOT held_out"))
     scored = model.transform(data)
     return scored.select("entity_id", *ACTIVITY_FEATURES,
                          (F.col("label") == 1.0).alias("placed_order"), "held_out",
