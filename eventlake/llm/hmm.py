@@ -90,20 +90,20 @@ def forward(model_emit: np.ndarray, start: np.ndarray, move: np.ndarray, slots:
     if counts is not None and len(live):
         starts, moves, emits = counts
         beta = np.ones((0, len(start)))
-        gammas, places = [], []
+        gammas, places, pairs = [], [], np.zeros_like(moves)
         for t in range(len(live) - 1, -1, -1):
             n = int(live[t])
             if t + 1 < len(live):
                 m = int(live[t + 1])
                 after = model_emit[slots[first[:m] + t + 1]] * beta / scales[t + 1][:, None]
-                moves += kept[t][:m].T @ after
+                pairs += kept[t][:m].T @ after
                 beta = np.vstack([after @ move.T, np.ones((n - m, len(start)))])
             else:
                 beta = np.ones((n, len(start)))
             gammas.append(kept[t] * beta)
             places.append(first[:n] + t)
-        moves_in = gammas[-1]
-        starts += moves_in.sum(0)
+        moves += pairs * move
+        starts += gammas[-1].sum(0)
         gamma, place = np.concatenate(gammas), slots[np.concatenate(places)]
         for state in range(len(start)):
             emits[state] += np.bincount(place, gamma[:, state], minlength=emits.shape[1])
