@@ -19,8 +19,8 @@ STATES = 8
 #: its own hash, the others one by the hash of their last letters.
 CLASSES = 2048
 BLOCK_TOKENS = 1_000_000
-#: Passes over one block that give the first parameters, and over all blocks.
-FIRST_ROUNDS, ROUNDS = 12, 2
+#: Learning ends when a round adds less than this to the log likelihood per token.
+SETTLED = 0.001
 _END = np.uint64(1)
 
 
@@ -71,48 +71,48 @@ def forward(model_emit: np.ndarray, start: np.ndarray, move: np.ndarray, slots:
     Sequences run side by side, the longest first, so step t is one matrix
     product over those that still have a token t.  With ``counts`` (start,
     move and emission sums) a backward pass adds the expected counts.
+    Emissions are divided by the largest of their class, which keeps single
+    precision far from its limits.
     """
+    out = np.zeros(len(lengths))
+    if not len(slots):
+        return out
     order = np.argsort(-lengths, kind="stable")
     sizes = lengths[order]
     first = np.concatenate([[0], np.cumsum(lengths)])[:-1][order]
-    live = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), "left")
-    total = np.zeros(len(lengths))
-    alpha, kept, scales = None, [], []
-    for t, n in enumerate(live.tolist()):
-        b = model_emit[slots[first[:n] + t]]
-        alpha = b * start if t == 0 else (alpha[:n] @ move) * b
-        scale = alpha.sum(1)
-        alpha /= scale[:, None]
-        total[:n] += np.log(scale)
-        if counts is not None:
-            kept.append(alpha)
-            scales.append(scale)
-    if counts is not None and len(live):
+    live = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
+    at = np.concatenate([[0], np.cumsum(live)])
+    steps = list(zip(at[:-1].tolist(), live.tolist()))
+    # Step by step, the tokens of all sequences that are still running.
+    sequence = np.arange(at[-1]) - np.repeat(at[:-1], live)
+    own = slots[first[sequence] + np.repeat(np.arange(len(live)), live)]
+    top = np.maximum(model_emit.max(1), 1e-300)
+    emit = np.ascontiguousarray((model_emit / top[:, None]).T, np.float32)[:, own]
+    onward, back = np.ascontiguousarray(move.T, np.float32), move.astype(np.float32)
+    alpha, scale = np.empty_like(emit), np.empty(at[-1], np.float32)
+    for t, (i, n) in enumerate(steps):
+        now = emit[:, i:i + n] * (onward @ alpha[:, before:before + n] if t else start.astype(np.float32)[:, None])
+        now.sum(0, out=scale[i:i + n])
+        np.divide(now, scale[i:i + n], out=alpha[:, i:i + n])
+        before = i
+    out[order] = np.bincount(sequence, np.log(scale.astype(float)) + np.log(top)[own], minlength=len(lengths))
+    if counts is not None:
         starts, moves, emits = counts
-        beta = np.ones((0, len(start)))
-        gammas, places, pairs = [], [], np.zeros_like(moves)
-        for t in range(len(live) - 1, -1, -1):
-            n = int(live[t])
-            if t + 1 < len(live):
-                m = int(live[t + 1])
-                after = model_emit[slots[first[:m] + t + 1]] * beta / scales[t + 1][:, None]
-                pairs += kept[t][:m].T @ after
-                beta = np.vstack([after @ move.T, np.ones((n - m, len(start)))])
-            else:
-                beta = np.ones((n, len(start)))
-            gammas.append(kept[t] * beta)
-            places.append(first[:n] + t)
-        moves += pairs * move
-        starts += gammas[-1].sum(0)
-        gamma, place = np.concatenate(gammas), slots[np.concatenate(places)]
-        for state in range(len(start)):
-            emits[state] += np.bincount(place, gamma[:, state], minlength=emits.shape[1])
-    out = np.empty(len(lengths))
-    out[order] = total
+        emit /= scale
+        beta = np.ones_like(emit)
+        for (i, _), (j, m) in zip(steps[-2::-1], steps[:0:-1]):
+            emit[:, j:j + m] *= beta[:, j:j + m]
+            np.matmul(back, emit[:, j:j + m], out=beta[:, i:i + m])
+        previous = np.arange(live[0], at[-1]) - np.repeat(live[:-1], live[1:])
+        moves += (alpha[:, previous] @ emit[:, live[0]:].T) * move
+        alpha *= beta
+        starts += alpha[:, :live[0]].sum(1)
+        for state, shares in enumerate(alpha):
+            emits[state] += np.bincount(own, shares, minlength=emits.shape[1])
     return out
 
 
-def _pieces(lengths: np.ndarray, most: int = 250_000) -> Iterator[np.ndarray]:
+def _pieces(lengths: np.ndarray, most: int = 500_000) -> Iterator[np.ndarray]:
     """Documents in groups of like length that are run side by side."""
     order = np.argsort(-lengths, kind="stable")
     at = np.cumsum(lengths[order]) // most
@@ -146,33 +146,25 @@ def _trained_slots(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return slots[np.repeat(trained, lengths)], lengths[trained]
 
 
-def _first_model(row: dict, class_tokens: np.ndarray) -> Model:
-    """Parameters from one block, begun with sticky states that differ at random."""
-    random = np.random.default_rng(3)
+def _first_model(class_tokens: np.ndarray) -> Model:
+    """Sticky states that differ at random around the classes of all training text."""
     share = class_tokens / class_tokens.sum()
-    emit = share * random.gamma(1.0, 1.0, (STATES, CLASSES)) + 1e-3 * share
-    model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1)),
-                  emit / emit.sum(1, keepdims=True))
-    slots, lengths = _trained_slots(row)
-    most = max(1, int(np.searchsorted(np.cumsum(lengths), 300_000)))
-    slots, lengths = slots[:lengths[:most].sum()], lengths[:most]
-    for _ in range(FIRST_ROUNDS):
-        counts = _zeros()
-        _run(model, np.vstack([model.emit.T, np.zeros(STATES)]), slots, lengths, counts)
-        model = _renewed(*counts, class_tokens)
-    return model
+    emit = share * np.random.default_rng(3).gamma(1.0, 1.0, (STATES, CLASSES)) + 1e-3 * share
+    return Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1)),
+                 emit / emit.sum(1, keepdims=True))
 
 
 def _expected(model: Model):
+    """Expected counts of all training documents, then their log likelihood."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _zeros()
+        counts, total = _zeros(), np.zeros(1)
         emit = np.vstack([model.emit.T, np.zeros(STATES)])
         for batch in batches:
             for row in batch.to_pylist():
                 slots, lengths = _trained_slots(row)
                 if len(lengths):
-                    _run(model, emit, slots, lengths, counts)
-        flat = np.concatenate([c.ravel() for c in counts])
+                    total += _run(model, emit, slots, lengths, counts).sum()
+        flat = np.concatenate([*(c.ravel() for c in counts), total])
         yield pa.RecordBatch.from_pydict({"place": np.flatnonzero(flat), "value": flat[flat != 0]})
 
     return run
@@ -251,6 +243,22 @@ def _vocabulary(blocks: DataFrame, path: str) -> tuple[DataFrame, Vocabulary]:
             Vocabulary(tokens, types, discount, class_tokens, class_types))
 
 
+def _learned(placed: DataFrame, vocabulary: Vocabulary) -> Model:
+    """Parameters from rounds over all training documents, until their likelihood settles."""
+    if not vocabulary.tokens:
+        vocabulary.class_tokens[0] = 1
+        return _renewed(*_zeros(), vocabulary.class_tokens)
+    model, reached, gain = _first_model(vocabulary.class_tokens), -np.inf, np.inf
+    while gain > SETTLED * vocabulary.tokens:
+        flat = np.zeros(STATES * (1 + STATES + CLASSES) + 1)
+        for at, value in placed.mapInArrow(_expected(model), "place long, value double").groupBy("place").agg(F.sum("value")).collect():
+            flat[at] = value
+        starts, moves, emits = np.split(flat[:-1], [STATES, STATES * (1 + STATES)])
+        model = _renewed(starts, moves.reshape(STATES, STATES), emits.reshape(STATES, CLASSES), vocabulary.class_tokens)
+        gain, reached = flat[-1] - reached, flat[-1]
+    return model
+
+
 def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """log10 probability of every text of ``docs`` (doc_id, text) under a hidden Markov model.
 
@@ -259,7 +267,7 @@ def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     document.  A state emits a word class and the class a word, in proportion
     to its discounted count; what the discounts free is the probability of an
     unknown word, so all probabilities add up to 1.  Each round adds expected
-    counts over all training documents.  ``base_score`` is a unigram model
+    counts over all training documents, until their likelihood settles.  ``base_score`` is a unigram model
     with one added to every count.  Null texts are a lone end, a null doc_id
     counts as empty text; repeated rows are scored, and learned from, each.
     """
@@ -272,16 +280,4 @@ def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     (attach(blocks.select("block", "doc_ids", "trained", "lengths", "places", "keys"), values, "value")
      .mapInArrow(_place_classes(vocabulary), _PLACED_SQL).write.parquet(f"{work}/placed"))
     placed = spark.read.parquet(f"{work}/placed")
-    sample = placed.where(F.exists("trained", lambda t: t)).limit(1).collect()
-    if not sample:
-        vocabulary.class_tokens[0] = max(1, vocabulary.class_tokens[0])
-        model = _renewed(*_zeros(), vocabulary.class_tokens)
-    else:
-        model = _first_model(sample[0].asDict(), vocabulary.class_tokens)
-    for _ in range(ROUNDS if sample else 0):
-        flat = np.zeros(STATES * (1 + STATES + CLASSES))
-        for at, value in placed.mapInArrow(_expected(model), "place long, value double").groupBy("place").agg(F.sum("value")).collect():
-            flat[at] = value
-        model = _renewed(flat[:STATES], flat[STATES:STATES * (1 + STATES)].reshape(STATES, STATES),
-                         flat[STATES * (1 + STATES):].reshape(STATES, CLASSES), vocabulary.class_tokens)
-    return placed.mapInArrow(_score(model, vocabulary), SCORES)
+    return placed.mapInArrow(_score(_learned(placed, vocabulary), vocabulary), SCORES)
