@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import (contamination, hmm, language, packing, perplexity, quality, secrets,
-                           similar, toxicity, warc)
+from eventlake.llm import (contamination, hmm, language, lines, packing, perplexity, quality, secrets,
+                           similar, source_audit, toxicity, warc, whitening)
 
 #: Probability from which a document counts as toxic; missing one costs more than a second look.
 TOXIC_FROM = 0.3
@@ -95,3 +95,19 @@ def trusted_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled good."""
     return perplexity.perplexity_report(
         spark, _table(spark, folder, "documents"), _table(spark, folder, "labels").where("quality = 1"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that mark each one."""
+    return source_audit.audit_sources(spark, _table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines dropped from every document because many documents repeat them, and a digest of the rest."""
+    return lines.without_repeated_lines(spark, _table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whitening.whiten(spark, _table(spark, folder, "embeddings"))
