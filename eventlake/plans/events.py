@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.ids import entity_id_hash
 from eventlake.functions.names import normalize_entity
 from eventlake.operators import (accounts as A, activity, orders as O, parse as P,
-                                 products, sessions, sketches, validate as V)
+                                 products, recover, sessions, sketches, validate as V)
 from eventlake.operators.generate import event_envelope as envelope
 from eventlake.operators.sample import entity_sample as sample_entities
 from eventlake.plans.inputs import Inputs
@@ -104,6 +104,15 @@ def clean_event_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(c)
 
 
+def recover_quarantined_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined events whose content is still readable, repaired and in
+    the form of the clean log; the others stay in the stored quarantine."""
+    inp = Inputs(spark, folder)
+    failed = V.quarantine_invalid_events(inp.event_log(), inp.registry())
+    recovered, _ = recover.recover_events(spark, failed, inp.registry(), new_work_dir(spark, "recovered"))
+    return recovered
+
+
 def payload_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return V.payload_error_counts(inp.event_log(), inp.registry())

@@ -123,6 +123,18 @@ def time_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_time_range(spark, _dated_copy(inp, "dated_store"), RANGE_START, RANGE_END)
 
 
+# Entities whose events are to be erased.
+ERASED_ENTITIES = ("b7843d8a594c9d4af5174a9402c45339", "684190abff94c96d2ecfb4734536a34c")
+
+
+def erase_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated store after the events of two entities were erased from it."""
+    inp = Inputs(spark, folder)
+    path = _dated_copy(inp, "dated_store")
+    store.erase_entities(spark, path, spark.createDataFrame([(e,) for e in ERASED_ENTITIES], "entity_id string"))
+    return store.scan_dated(spark, path)
+
+
 def count_events(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.count_events(Inputs(spark, folder).event_log())
 
@@ -162,6 +174,12 @@ SELECT event_name, event_timestamp, event_category, event_value, entity_id,
        "Date", year, month, day FROM dated_store
 """
 
+STORE_WITHOUT_ERASED_SQL = f"""
+SELECT event_name, event_timestamp, event_category, event_value, entity_id,
+       "Date", year, month, day FROM dated_store
+WHERE coalesce(lower(trim(entity_id)), '') NOT IN {ERASED_ENTITIES}
+"""
+
 BACKFILLED_STORE_SQL = f"""
 WITH fresh AS (SELECT {_DATED_SELECT} FROM event_log),
      days AS (SELECT DISTINCT year, month, day FROM fresh)

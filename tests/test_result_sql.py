@@ -16,6 +16,7 @@ CASES = [
     (storage.scan_dated_layout, storage.DATED_STORE_ROWS_SQL),
     (storage.compact_dated_store, storage.DATED_STORE_ROWS_SQL),
     (storage.backfill_dated_store, storage.BACKFILLED_STORE_SQL),
+    (storage.erase_entities, storage.STORE_WITHOUT_ERASED_SQL),
     (storage.entity_point_lookup, storage.ENTITY_DAYS_SQL),
     (storage.time_range_scan, storage.TIME_RANGE_ROWS_SQL),
     (storage.count_events, storage.ROW_COUNT_SQL),
