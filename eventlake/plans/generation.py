@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import draws as D
 from eventlake.operators import generate as G
+from eventlake.operators import mimic
 from eventlake.plans.inputs import Inputs
 from eventlake.schema import ENVELOPE_COLUMNS
 from eventlake.session import new_work_dir
@@ -152,6 +153,16 @@ def generate_event_log(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("run_name", *ENVELOPE_COLUMNS)
 
 
+def mimic_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """An invented log with the daily volumes, value mix and skew of the clean
+    log and nobody's real data, stored by category and read back."""
+    inp = Inputs(spark, folder)
+    profile = mimic.learn_profile(inp.clean_table(), inp.registry())
+    path = new_work_dir(spark, "invented")
+    store.write_by_category(mimic.invent_events(profile, inp.registry(), inp.table("text_vocab"), DRAW_SEED), path)
+    return store.scan_events(spark, path)
+
+
 # ------------------------------------------------------------- column draws
 
 
