@@ -31,7 +31,8 @@ def encode_blocks(docs: DataFrame, items: Callable, most_items: int) -> DataFram
     ``items(text, offsets)`` gives for a slice of texts the 64-bit keys of all
     items, a note per item that depends on its key alone, and each document's
     first item.  A block closes at ``most_items`` items; a longer document is
-    a block of its own.
+    a block of its own.  Within a block the training documents come first, and
+    of each kind the longest.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
@@ -44,7 +45,18 @@ def encode_blocks(docs: DataFrame, items: Callable, most_items: int) -> DataFram
             trained = np.concatenate([h[4] for h in held])
             distinct, first, places = np.unique(keys, return_index=True, return_inverse=True)
             counts = np.bincount(places[np.repeat(trained, lengths)], minlength=len(distinct))
-            row = {"block": number, "doc_ids": [i for h in held for i in h[3]],
+            # Frequent keys first: their places are small numbers, which compress well.
+            rank = np.argsort(-np.bincount(places, minlength=len(distinct)), kind="stable")
+            renamed = np.empty(len(rank), np.int32)
+            renamed[rank] = np.arange(len(rank))
+            distinct, first, counts = distinct[rank], first[rank], counts[rank]
+            order = np.lexsort((-lengths, ~trained))
+            starts = np.cumsum(lengths) - lengths
+            lengths, trained = lengths[order], trained[order]
+            moved = np.arange(len(places)) + np.repeat(starts[order] - np.cumsum(lengths) + lengths, lengths)
+            places = renamed[places[moved]]
+            ids = [i for h in held for i in h[3]]
+            row = {"block": number, "doc_ids": [ids[i] for i in order],
                    "trained": trained,
                    "lengths": lengths.astype(np.int64).tobytes(), "places": places.astype(np.int32).tobytes(),
                    "keys": distinct.view(np.int64), "counts": counts, "notes": notes[first]}

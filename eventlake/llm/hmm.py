@@ -112,20 +112,13 @@ def forward(model_emit: np.ndarray, start: np.ndarray, move: np.ndarray, slots:
     return out
 
 
-def _pieces(lengths: np.ndarray, most: int = 500_000) -> Iterator[np.ndarray]:
-    """Documents in groups of like length that are run side by side."""
-    order = np.argsort(-lengths, kind="stable")
-    at = np.cumsum(lengths[order]) // most
-    yield from np.split(order, np.flatnonzero(np.diff(at)) + 1)
-
-
-def _run(model: Model, emit: np.ndarray, slots: np.ndarray, lengths: np.ndarray, counts=None) -> np.ndarray:
-    out = np.zeros(len(lengths))
-    first = np.concatenate([[0], np.cumsum(lengths)])
-    for docs in _pieces(lengths):
-        own = np.concatenate([slots[first[d]:first[d + 1]] for d in docs])
-        out[docs] = forward(emit, model.start, model.move, own, lengths[docs], counts)
-    return out
+def _run(model: Model, emit: np.ndarray, slots: np.ndarray, lengths: np.ndarray, counts=None, most: int = 500_000) -> np.ndarray:
+    """Likelihood of each document; documents of like length, which are neighbours, run side by side."""
+    at = np.concatenate([[0], np.cumsum(lengths)])
+    cuts = np.flatnonzero(np.diff(at[1:] // most)) + 1
+    return np.concatenate([np.zeros(0), *(
+        forward(emit, model.start, model.move, slots[at[i]:at[j]], lengths[i:j], counts)
+        for i, j in zip([0, *cuts], [*cuts, len(lengths)]))])
 
 
 def _renewed(starts: np.ndarray, moves: np.ndarray, emits: np.ndarray, class_tokens: np.ndarray) -> Model:
@@ -141,9 +134,9 @@ def _zeros() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _trained_slots(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    lengths, trained = np.frombuffer(row["lengths"], np.int64), np.array(row["trained"], bool)
-    slots = np.frombuffer(row["slots"], np.int16).astype(np.int64)
-    return slots[np.repeat(trained, lengths)], lengths[trained]
+    """Classes and lengths of the training documents, which a block lists first."""
+    lengths = np.frombuffer(row["lengths"], np.int64)[:sum(row["trained"])]
+    return np.frombuffer(row["slots"], np.int16, lengths.sum()).astype(np.int64), lengths
 
 
 def _first_model(class_tokens: np.ndarray) -> Model:
@@ -246,7 +239,8 @@ def _vocabulary(blocks: DataFrame, path: str) -> tuple[DataFrame, Vocabulary]:
 def _learned(placed: DataFrame, vocabulary: Vocabulary) -> Model:
     """Parameters from rounds over all training documents, until their likelihood settles."""
     if not vocabulary.tokens:
-        vocabulary.class_tokens[0] = 1
+        # Every word is unknown and as likely as not.
+        vocabulary.class_tokens[0] = vocabulary.class_types[0] = 1
         return _renewed(*_zeros(), vocabulary.class_tokens)
     model, reached, gain = _first_model(vocabulary.class_tokens), -np.inf, np.inf
     while gain > SETTLED * vocabulary.tokens:
@@ -274,10 +268,10 @@ def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     work = new_work_dir(spark, "hmm")
     learns = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(0)) % 7 != 2
     rows = docs.select(F.col("doc_id").cast("long"), "text", learns.alias("trained"))
-    encode_blocks(rows, _tokens, BLOCK_TOKENS).write.parquet(f"{work}/blocks")
+    encode_blocks(rows, _tokens, BLOCK_TOKENS).write.option("compression", "zstd").parquet(f"{work}/blocks")
     blocks = spark.read.parquet(f"{work}/blocks")
     values, vocabulary = _vocabulary(blocks, f"{work}/counts")
     (attach(blocks.select("block", "doc_ids", "trained", "lengths", "places", "keys"), values, "value")
-     .mapInArrow(_place_classes(vocabulary), _PLACED_SQL).write.parquet(f"{work}/placed"))
+     .mapInArrow(_place_classes(vocabulary), _PLACED_SQL).write.option("compression", "zstd").parquet(f"{work}/placed"))
     placed = spark.read.parquet(f"{work}/placed")
     return placed.mapInArrow(_score(_learned(placed, vocabulary), vocabulary), SCORES)
