@@ -25,6 +25,13 @@ _TYPES = {"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "trained": pa.li
           "keys": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()), "notes": pa.list_(pa.int64())}
 
 
+def items_in_order(lengths: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Where the items of documents of these ``lengths`` lie once the documents are in ``order``."""
+    starts = (np.cumsum(lengths) - lengths)[order]
+    lengths = lengths[order]
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def encode_blocks(docs: DataFrame, items: Callable, most_items: int) -> DataFrame:
     """Blocks of ``docs`` (doc_id, text, trained).
 
@@ -51,10 +58,8 @@ def encode_blocks(docs: DataFrame, items: Callable, most_items: int) -> DataFram
             renamed[rank] = np.arange(len(rank))
             distinct, first, counts = distinct[rank], first[rank], counts[rank]
             order = np.lexsort((-lengths, ~trained))
-            starts = np.cumsum(lengths) - lengths
+            places = renamed[places[items_in_order(lengths, order)]]
             lengths, trained = lengths[order], trained[order]
-            moved = np.arange(len(places)) + np.repeat(starts[order] - np.cumsum(lengths) + lengths, lengths)
-            places = renamed[places[moved]]
             ids = [i for h in held for i in h[3]]
             row = {"block": number, "doc_ids": [ids[i] for i in order],
                    "trained": trained,

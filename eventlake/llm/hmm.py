@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm import words
-from eventlake.llm.blocks import attach, encode_blocks
+from eventlake.llm.blocks import attach, encode_blocks, items_in_order
 from eventlake.session import new_work_dir
 
 STATES = 8
@@ -19,6 +20,8 @@ STATES = 8
 #: its own hash, the others one by the hash of their last letters.
 CLASSES = 2048
 BLOCK_TOKENS = 1_000_000
+#: Tokens of several blocks that a task learns from at once.
+TOKENS_TOGETHER = 6_000_000
 #: Learning ends when a round adds less than this to the log likelihood per token.
 SETTLED = 0.001
 _END = np.uint64(1)
@@ -139,6 +142,23 @@ def _trained_slots(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(row["slots"], np.int16, lengths.sum()).astype(np.int64), lengths
 
 
+def _together(blocks: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Several blocks as one, longest documents first.
+
+    A run takes as many steps as its longest document has tokens, so long
+    documents of different blocks had better share them.
+    """
+    held, size = [], 0
+    for slots, lengths in itertools.chain(blocks, [(np.zeros(0, np.int64), np.zeros(0, np.int64))]):
+        held.append((slots, lengths))
+        size += len(slots)
+        if size >= TOKENS_TOGETHER or not len(slots):
+            lengths = np.concatenate([h[1] for h in held])
+            order = np.argsort(-lengths, kind="stable")
+            yield np.concatenate([h[0] for h in held])[items_in_order(lengths, order)], lengths[order]
+            held, size = [], 0
+
+
 def _first_model(class_tokens: np.ndarray) -> Model:
     """Sticky states that differ at random around the classes of all training text."""
     share = class_tokens / class_tokens.sum()
@@ -152,11 +172,9 @@ def _expected(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = _zeros(), np.zeros(1)
         emit = np.vstack([model.emit.T, np.zeros(STATES)])
-        for batch in batches:
-            for row in batch.to_pylist():
-                slots, lengths = _trained_slots(row)
-                if len(lengths):
-                    total += _run(model, emit, slots, lengths, counts).sum()
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for slots, lengths in _together(map(_trained_slots, rows)):
+            total += _run(model, emit, slots, lengths, counts).sum()
         flat = np.concatenate([*(c.ravel() for c in counts), total])
         yield pa.RecordBatch.from_pydict({"place": np.flatnonzero(flat), "value": flat[flat != 0]})
 
