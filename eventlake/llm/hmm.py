@@ -21,7 +21,7 @@ STATES = 8
 CLASSES = 2048
 BLOCK_TOKENS = 1_000_000
 #: Tokens of several blocks that a task learns from at once.
-TOKENS_TOGETHER = 6_000_000
+TOKENS_TOGETHER = 4_000_000
 #: Learning ends when a round adds less than this to the log likelihood per token.
 SETTLED = 0.001
 _END = np.uint64(1)
