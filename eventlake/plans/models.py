@@ -71,7 +71,7 @@ def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     counts and the longest recency; they are scored only, because later
     activity alone makes them known.  The others are split into training and
     held-out sets by keyed hash, and ``held_out`` marks the rows to measure
-    accuracy on.
+    accuracy on.  Without any entity to learn from all scores are null.
     """
     clean = Inputs(spark, folder).clean_table()
     everyone = clean.select("entity_id").distinct()
@@ -92,11 +92,12 @@ def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=[f"_l_{c}" for c in ACTIVITY_FEATURES],
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, lr]).fit(data.where("_active AND NOT held_out"))
-    scored = model.transform(data)
-    return scored.select("entity_id", *ACTIVITY_FEATURES,
-                         (F.col("label") == 1.0).alias("placed_order"), "held_out",
-                         vector_to_array("probability")[1].alias("score"))
+    columns = ["entity_id", *ACTIVITY_FEATURES, (F.col("label") == 1.0).alias("placed_order"), "held_out"]
+    known = data.where("_active AND NOT held_out")
+    if known.isEmpty():
+        return data.select(*columns, F.lit(None).cast("double").alias("score"))
+    scored = Pipeline(stages=[assembler, lr]).fit(known).transform(data)
+    return scored.select(*columns, vector_to_array("probability")[1].alias("score"))
 
 
 def login_attempts(accounts: DataFrame, hours: int = 24) -> DataFrame:
@@ -140,11 +141,12 @@ def login_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
                               outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                  regParam=0.01)]
+    columns = ["entity_id", "event_timestamp", "event_name", "ip_address", "device_type", "browser",
+               "location", "prior_failures", F.col("new_ip").cast("boolean").alias("new_ip")]
+    if attempts.isEmpty():
+        return attempts.select(*columns, F.lit(None).cast("double").alias("risk_score"))
     model = Pipeline(stages=stages).fit(attempts)
-    return model.transform(attempts).select(
-        "entity_id", "event_timestamp", "event_name", "ip_address", "device_type", "browser",
-        "location", "prior_failures", F.col("new_ip").cast("boolean").alias("new_ip"),
-        vector_to_array("probability")[1].alias("risk_score"))
+    return model.transform(attempts).select(*columns, vector_to_array("probability")[1].alias("risk_score"))
 
 
 def entity_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -156,6 +158,8 @@ def entity_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
                                 outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True)
     km = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment")
+    if feats.isEmpty():
+        return feats.select("entity_id", *ACTIVITY_FEATURES, F.lit(None).cast("int").alias("segment"))
     model = Pipeline(stages=[assembler, scaler, km]).fit(feats)
     return model.transform(feats).select("entity_id", *ACTIVITY_FEATURES,
                                          F.col("segment").cast("int").alias("segment"))
