@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.draws import keyed_hash
 from eventlake.functions.dates import ts_literal
+from eventlake.operators import recommend
 from eventlake.operators.ordered import time_bucket
+from eventlake.operators.parse import parse_orders
 from eventlake.plans.inputs import Inputs
 
 PROPENSITY_CUTOFF = dt.datetime(2026, 11, 24)
@@ -174,3 +176,10 @@ def login_attempt_features(spark: SparkSession, folder: str) -> DataFrame:
                            "device_type", "browser", "location",
                            F.col("prior_failures").cast("bigint").alias("prior_failures"),
                            F.col("new_ip").cast("boolean").alias("new_ip"))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products per entity that it has not yet viewed or ordered."""
+    inp = Inputs(spark, folder)
+    items = parse_orders(inp.clean_table()).select("entity_id", "order_id", F.explode("items.product_id").alias("product_id"))
+    return recommend.recommend_products(recommend.interactions(inp.views(shared=True), items))
