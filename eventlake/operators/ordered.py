@@ -77,6 +77,17 @@ def running_max(df: DataFrame, keys: list[str], order: str, value: str, bucket:
     return res.withColumn(out, F.greatest("_in_bucket", "_before")).drop("_in_bucket", "_before")
 
 
+def numbered(df: DataFrame, keys: list[str], order: list[str], bucket: str, out: str) -> DataFrame:
+    """Add ``out``: the row's number from 1 among the key's rows in ``order``."""
+    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    wb = (Window.partitionBy(*keys).orderBy(bucket)
+          .rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.select(*keys, bucket, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    return (df.withColumn("_in_bucket", F.row_number().over(w)).join(counts, [*keys, bucket])
+            .withColumn(out, F.col("_before") + F.col("_in_bucket")).drop("_in_bucket", "_before"))
+
+
 def gap_groups(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
                out: str = "group_start",
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

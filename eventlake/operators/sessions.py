@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.payload import parse_json_text, typed
@@ -10,6 +10,7 @@ from eventlake.operators.ordered import gap_groups
 
 SESSION_GAP_SECONDS = 30 * 60
 BURST_GAP_SECONDS = 2 * 60
+HOUR = 3_600_000_000  # microseconds
 
 
 def sessionize_activity(clean: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS,
@@ -42,3 +43,42 @@ def login_failure_bursts(accounts: DataFrame, gap_seconds: float = BURST_GAP_SEC
         F.count(F.lit(1)).alias("n_failures"),
         F.countDistinct("ip_address").alias("n_ips"))
         .where(F.col("n_failures") >= min_failures))
+
+
+def concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """Per UTC hour: the most sessions open at one instant, the first such
+    instant, and how many are open on average.
+
+    ``sessions`` has session_start and session_end, both still open.  Each
+    session is cut at hour boundaries, so every hour is counted by itself.
+    Openings and closings are summed per instant, then run up within each
+    second and over the seconds of the hour: a second has at most a million
+    instants and an hour 3600 seconds, so no group grows with the data.
+    """
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    parts = sessions.select(
+        start.alias("start"), end.alias("end"),
+        F.explode(F.sequence(F.floor(start / HOUR), F.floor(end / HOUR))).alias("hour")
+    ).select("hour", F.greatest("start", F.col("hour") * HOUR).alias("start"),
+             F.least("end", (F.col("hour") + 1) * HOUR).alias("end"))
+
+    instants = (parts.select("hour", F.inline(F.array(
+                    F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                    F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change")))))
+                .where(F.col("at") < (F.col("hour") + 1) * HOUR)
+                .groupBy("hour", "at").agg(F.sum("change").alias("change"))
+                .withColumn("second", F.floor(F.col("at") / 1_000_000)))
+    # The largest (open, -at) is the earliest instant with the most open sessions.
+    in_second = Window.partitionBy("hour", "second").orderBy("at")
+    seconds = (instants.withColumn("open", F.sum("change").over(in_second))
+               .groupBy("hour", "second")
+               .agg(F.sum("change").alias("change"), F.max(F.struct("open", (-F.col("at")).alias("at"))).alias("top")))
+    earlier = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    peaks = (seconds.select("hour", F.struct((before + F.col("top.open")).alias("open"), F.col("top.at").alias("at")).alias("top"))
+             .groupBy("hour").agg(F.max("top").alias("top")))
+
+    means = parts.groupBy("hour").agg((F.sum(F.col("end") - F.col("start")) / HOUR).alias("mean_open"))
+    return peaks.join(means, "hour").select(
+        F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"), F.col("top.open").alias("peak"),
+        F.timestamp_micros(-F.col("top.at")).alias("peak_at"), "mean_open")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.ids import entity_id_hash
 from eventlake.functions.names import normalize_entity
-from eventlake.operators import (accounts as A, activity, orders as O, parse as P,
+from eventlake.operators import (accounts as A, activity, journeys, orders as O, parse as P,
                                  products, recover, sessions, sketches, validate as V)
 from eventlake.operators.generate import event_envelope as envelope
 from eventlake.operators.sample import entity_sample as sample_entities
@@ -219,6 +219,16 @@ def sessionize_activity(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.sessionize_activity(Inputs(spark, folder).clean_table())
 
 
+def concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sessions are open at once, hour by hour, to size the service for its peaks."""
+    return sessions.concurrent_sessions(stored(sessionize_activity(spark, folder), "sessions"))
+
+
+def frequent_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Step sequences that many entities go through within a session."""
+    return journeys.frequent_journeys(journeys.session_steps(Inputs(spark, folder).clean_table()))
+
+
 def entity_sample(spark: SparkSession, folder: str) -> DataFrame:
     return sample_entities(Inputs(spark, folder).clean())
 
