@@ -21,8 +21,57 @@ ORDER = 3
 MOST_RUNS = 60
 #: Pages that the level above a host, or a domain, counts for in its prior.
 PRIOR_PAGES = 5.0
-_UNSEEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
-_DECLARED = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})\b""", re.IGNORECASE)
+_RAW_TAG = re.compile(r"<(script|style)\b", re.IGNORECASE)
+_RAW_END = {n: re.compile(rf"</{n}\s*>", re.IGNORECASE) for n in ("script", "style")}
+_ROOT_TAG = re.compile(r"<html\b", re.IGNORECASE)
+_LANG = re.compile(r"""\blang\s*=\s*["']?([A-Za-z]{2,3})\b""", re.IGNORECASE)
+
+
+def visible_text(page: str) -> str:
+    """``page`` with a space for each tag, comment, script and style sheet.
+
+    One pass from left to right: an end that is missing once is not looked
+    for again, so broken markup takes no longer than other text.
+    """
+    out, at, missing = [], 0, set()
+
+    def end_of(name: str, start: int) -> int:
+        if name in missing:
+            return -1
+        if name == "comment":
+            end = page.find("-->", start) + 3
+            found = end > 2
+        else:
+            m = _RAW_END[name].search(page, start)
+            end, found = (m.end(), True) if m else (-1, False)
+        if not found:
+            missing.add(name)
+        return end if found else -1
+
+    while (tag := page.find("<", at)) >= 0:
+        end = -1
+        if raw := _RAW_TAG.match(page, tag):
+            end = end_of(raw[1].lower(), raw.end())
+        elif page.startswith("<!--", tag):
+            end = end_of("comment", tag + 4)
+        if end < 0:
+            end = page.find(">", tag) + 1
+            if not end:
+                break
+        out += [page[at:tag], " "]
+        at = end
+    return "".join(out) + page[at:]
+
+
+def declared_language(page: str) -> str:
+    """Language that the page's ``html`` tag declares, or an empty string."""
+    at = 0
+    while tag := _ROOT_TAG.search(page, at):
+        at = page.find(">", tag.end())
+        at = len(page) if at < 0 else at
+        if lang := _LANG.search(page, tag.end(), at):
+            return lang[1].lower()
+    return ""
 
 
 def page_clues(url: str | None, page: str | None) -> tuple[str, str, str, str, str]:
@@ -32,9 +81,8 @@ def page_clues(url: str | None, page: str | None) -> tuple[str, str, str, str, s
     except ValueError:
         host = ""
     parts = host.split(".")
-    declared = _DECLARED.search(page or "")
-    return (host, ".".join(parts[-2:]), parts[-1], declared[1].lower() if declared else "",
-            html.unescape(_UNSEEN.sub(" ", page or "")))
+    return (host, ".".join(parts[-2:]), parts[-1], declared_language(page or ""),
+            html.unescape(visible_text(page or "")))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,7 +71,8 @@ class TextModel:
         self.gain = dict(zip(ENCODINGS[-1], (-np.log(len(share) * share)).tolist()))
         gains = np.array(list(self.gain.values()))
         self.mean = float((share * gains).sum())
-        self.spread = math.sqrt(float((share * (gains - self.mean) ** 2).sum()))
+        # Without any difference between characters no string stands out.
+        self.spread = max(math.sqrt(float((share * (gains - self.mean) ** 2).sum())), 1e-6)
 
     def step(self, string: str) -> int:
         """-log10 of the p-value of "this is ordinary text", in steps, rounded down."""
@@ -91,9 +94,12 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 def candidates(text: str, known: list[tuple[int, int, int]], model: TextModel) -> Iterator[tuple[int, int, int, int]]:
     """(start, end, length class, p-value step) of random-looking strings outside known spans."""
+    starts = [s for s, _, _ in known]
+    reached = list(itertools.accumulate((e for _, _, e in known), max))
     for m in _CANDIDATE.finditer(text):
         string = m[0]
-        if _WORD.fullmatch(string) or any(s < m.end() and m.start() < e for s, _, e in known):
+        before = bisect_left(starts, m.end())  # known spans that begin before this one ends
+        if _WORD.fullmatch(string) or (before and reached[before - 1] > m.start()):
             continue
         if randomness(string.rstrip("=")) >= 0.001:
             yield m.start(), m.end(), int(np.searchsorted(LENGTHS, len(string), "right")), model.step(string)
