@@ -19,8 +19,6 @@ from eventlake.schema import ENVELOPE_COLUMNS, ORDER_STAGES
 
 # Rows per range partition when a generator sizes its own parallelism.
 ROWS_PER_PARTITION = 1_000_000
-# A vocabulary larger than this is joined without a broadcast.
-BROADCAST_VOCAB_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -268,14 +266,12 @@ def realistic_text(df: DataFrame, vocab: DataFrame, seed, key: str,
     """Add ``name``, ``email`` and ``location`` drawn from a vocabulary.
 
     For a kind with ``c`` entries the pick is the entry with
-    ``idx = 1 + h(tag) mod c``.  The vocabulary is joined by (kind, idx);
-    it is broadcast when its size is checked to be small.
+    ``idx = 1 + h(tag) mod c``.  The vocabulary is joined by (kind, idx).
+    With ``picks``, only the columns whose parts are all picked are added.
     """
     picks = picks or TEXT_PICKS
     v = vocab.select("kind", "idx", "value")
     sizes = dict(v.groupBy("kind").agg(F.max("idx").alias("c")).collect())
-    n_rows = sum(sizes.values())
-    small = n_rows <= BROADCAST_VOCAB_ROWS
     out = df
     for alias, (kind, tag) in picks.items():
         c = sizes.get(kind)
@@ -287,11 +283,12 @@ def realistic_text(df: DataFrame, vocab: DataFrame, seed, key: str,
                                                           F.lit(c))).cast("int"))
         side = v.where(F.col("kind") == kind).select(
             F.col("idx").alias(idx_col), F.col("value").alias(alias))
-        out = out.join(F.broadcast(side) if small else side, idx_col, "left").drop(idx_col)
-    return (out.withColumn("name", F.concat_ws(" ", "first", "last"))
-            .withColumn("email", F.concat(F.lower("first"), F.lit("."), F.lower("last"),
-                                          F.lit("@"), F.col("domain")))
-            .withColumn("location", F.concat_ws(", ", "city", "country"))
+        out = out.join(side, idx_col, "left").drop(idx_col)
+    texts = {"name": (("first", "last"), F.concat_ws(" ", "first", "last")),
+             "email": (("first", "last", "domain"),
+                       F.concat(F.lower("first"), F.lit("."), F.lower("last"), F.lit("@"), F.col("domain"))),
+             "location": (("city", "country"), F.concat_ws(", ", "city", "country"))}
+    return (out.withColumns({name: text for name, (parts, text) in texts.items() if picks.keys() >= set(parts)})
             .drop(*picks.keys()))
 
 

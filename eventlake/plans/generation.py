@@ -229,9 +229,7 @@ def realistic_text(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     keys = inp.large("ingest_feed").select("feed_offset")
     picks = {k: G.TEXT_PICKS[k] for k in ("first", "last", "domain")}
-    out = G.realistic_text(keys, inp.table("text_vocab"), DRAW_SEED, "feed_offset",
-                           picks={**picks, "city": ("city", "text.city"),
-                                  "country": ("country", "text.country")})
+    out = G.realistic_text(keys, inp.table("text_vocab"), DRAW_SEED, "feed_offset", picks)
     return out.select("feed_offset", "name", "email")
 
 
