@@ -24,6 +24,8 @@ SLOTS = 4096
 WORDS = 1000
 #: Rows that are drawn from one row of the plan.
 CHUNK = 10_000
+#: Rows that a task draws and sorts for writing.
+TASK_ROWS = 100_000
 #: Steps per factor e in which numbers are learned.
 NUMBER_STEPS = 20
 _BETWEEN = "\x1f"
@@ -187,7 +189,9 @@ def invent_events(profile: Profile, reg: Registry, vocab: DataFrame, seed: int)
     before = Window.partitionBy("event_name").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
     cells = profile.hours.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
     chunks = cells.select("event_name", "hour_start", "first", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(CHUNK).cast("long"))).alias("at"))
-    rows = (chunks.repartition("event_name", "hour_start", "at")
+    # The plan is small and what is drawn from it is not: tasks are counted by the rows they draw.
+    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, -(-sum(n for _, n in profile.entities) // TASK_ROWS))
+    rows = (chunks.repartition(tasks, "event_name", "hour_start", "at")
             .select("event_name", "hour_start", F.explode(F.sequence(F.col("first") + F.col("at"),
                                                                     F.col("first") + F.least(F.col("at") + CHUNK, "n") - 1)).alias("number")))
     rows = rows.withColumn("_key", F.concat_ws(":", _family(F.col("event_name")), "number"))

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.operators import mimic, validate
 from eventlake.plans import generation
@@ -56,3 +57,12 @@ def test_same_rows_whatever_the_layout(spark, data_root):
     assert logs[0] == logs[1]
     nothing = mimic.learn_profile(clean.limit(0), inp.registry())
     assert mimic.invent_events(nothing, inp.registry(), vocab, 7).collect() == []
+
+
+def test_no_task_draws_the_whole_log(spark, data_root, monkeypatch):
+    inp = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    clean = inp.clean_table()
+    monkeypatch.setattr(mimic, "TASK_ROWS", 100)
+    made = mimic.invent_events(mimic.learn_profile(clean, inp.registry()), inp.registry(), inp.table("text_vocab"), 7)
+    drawn = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(drawn) == clean.count() > 1000 and max(drawn) < 300
