@@ -24,6 +24,7 @@ from eventlake.operators import recommend
 from eventlake.operators.ordered import time_bucket
 from eventlake.operators.parse import parse_orders
 from eventlake.plans.inputs import Inputs
+from eventlake.session import stored
 
 PROPENSITY_CUTOFF = dt.datetime(2026, 11, 24)
 PROPENSITY_END = dt.datetime(2026, 12, 1)
@@ -90,7 +91,8 @@ def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("held_out", F.pmod(keyed_hash(SEED, "propensity.split",
                                                       F.col("entity_id")), F.lit(5)) == 0)
             .withColumn("held_out", F.col("held_out") & F.col("_active")))
-    data = _log_features(data, ACTIVITY_FEATURES)
+    # Learning and scoring read the features several times; the log is read for them once.
+    data = stored(_log_features(data, ACTIVITY_FEATURES), "features")
     assembler = VectorAssembler(inputCols=[f"_l_{c}" for c in ACTIVITY_FEATURES],
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)

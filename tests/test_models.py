@@ -63,3 +63,8 @@ def test_login_attempt_features_match_plain_python(spark, data_root):
         h = hour(r.event_timestamp)
         assert r.prior_failures == sum(fails[(r.entity_id, h - k)] for k in range(1, 25))
         assert r.new_ip == (first_use[(r.entity_id, r.ip_address)] == r.event_timestamp)
+
+
+def test_purchase_propensity_reads_its_features_once_learned(spark, data_root):
+    files = models.purchase_propensity(spark, os.path.join(data_root, "sf0.01")).inputFiles()
+    assert files and all("/features-" in f for f in files)
