@@ -53,6 +53,7 @@ def recommend_products(seen: DataFrame, most: int = 10) -> DataFrame:
     are asked for in groups of like need, so busy ones do not lengthen the lists
     of all others.  Entities that know every product get no row.
     """
+    seen = stored(seen, "seen")  # read for entities, products and what they know
     entities = stored(numbered(seen, "entity_id", "entity"), "entities")
     products = stored(numbered(seen, "product_id", "product"), "products")
     known = stored(seen.join(entities, "entity_id").join(products, "product_id").select("entity", "product", "weight"), "known")

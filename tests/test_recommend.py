@@ -37,3 +37,17 @@ def test_numbers_have_no_gaps(spark):
     assert recommend.recommend_products(recommend.interactions(
         spark.createDataFrame([], "entity_id string, product_id string"),
         spark.createDataFrame([], "entity_id string, product_id string, order_id string"))).collect() == []
+
+
+def test_interactions_are_read_once(spark):
+    rows = [(f"e{i % 9}", f"p{i % 7}", 1.0) for i in range(40)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = spark.createDataFrame(rows, "entity_id string, product_id string, weight double")
+    recommend.recommend_products(table.mapInArrow(counted, table.schema), 2).collect()
+    assert read.value == len(rows)
