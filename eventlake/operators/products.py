@@ -85,27 +85,36 @@ def order_source_attribution(views: DataFrame, lifecycle: DataFrame, items: Data
     """Credit each placed order to the source page of the latest view, by
     its entity, of one of its products in the ``hours`` before placing.
 
-    The time band becomes an equi-join on the view's UTC day: an order
-    looks at the day it was placed and the days the band reaches back to,
-    so a key never meets views outside those days.
+    Views and orders of an (entity, product, UTC day) are put on one time line.
+    An order marks there where its band opens and where it closes, or where the
+    day ends, and reads how many views came before each mark and which was the
+    last.  So no order meets every view in its band, however many a busy entity has.
     """
-    span_days = (hours + 23) // 24
-    ordered = ordered_products(lifecycle, items).withColumn(
-        "d", F.explode(F.sequence(F.date_sub(F.to_date("placed_at"), span_days),
-                                  F.to_date("placed_at"))))
-    v = views.select("entity_id", "product_id", F.to_date("event_timestamp").alias("d"),
-                     F.col("event_timestamp").alias("viewed_at"), "source_page")
-    touches = (ordered.join(v, ["entity_id", "product_id", "d"])
-               .where((F.col("viewed_at") <= F.col("placed_at"))
-                      & (F.col("viewed_at") >= F.col("placed_at")
-                         - F.expr(f"INTERVAL {hours} HOURS"))))
-    per_order = touches.groupBy("order_id").agg(
-        F.min(F.struct((-F.unix_micros("viewed_at")).alias("k"),
-                       F.col("source_page").alias("source_page"),
-                       F.col("viewed_at").alias("viewed_at"))).alias("_t"),
-        F.count(F.lit(1)).alias("n_touches"))
-    placed = lifecycle.where(F.col("placed_at").isNotNull()).select("order_id")
-    return (placed.join(per_order, "order_id", "left")
+    placed = lifecycle.where(F.col("placed_at").isNotNull())
+    opens = F.col("placed_at") - F.expr(f"INTERVAL {hours} HOURS")
+    ordered = (ordered_products(placed, items).where("entity_id IS NOT NULL AND product_id IS NOT NULL")
+               .withColumn("opens", opens))
+    # At equal times a band opens before the views and closes after them.
+    mark = lambda d, at, turn: F.struct(d.alias("d"), at.alias("at"), F.lit(turn).alias("turn"))
+    day_end = lambda d: F.date_add(d, 1).cast("timestamp") - F.expr("INTERVAL 0.000001 SECONDS")
+    closings = F.transform(F.sequence(F.to_date("opens"), F.to_date("placed_at")),
+                           lambda d: mark(d, F.least("placed_at", day_end(d)), 1))
+    orders = ordered.select("entity_id", "product_id", "order_id", "opens", F.inline(
+        F.concat(F.array(mark(F.to_date("opens"), F.col("opens"), -1)), closings)))
+    seen = (views.where("entity_id IS NOT NULL AND product_id IS NOT NULL AND event_timestamp IS NOT NULL")
+            .select("entity_id", "product_id", F.to_date("event_timestamp").alias("d"),
+                    F.col("event_timestamp").alias("at"), F.lit(0).alias("turn"), "source_page"))
+    line = seen.unionByName(orders, allowMissingColumns=True)
+    # The smallest page of equal times comes last.
+    so_far = (Window.partitionBy("entity_id", "product_id", "d").orderBy("at", "turn", F.col("source_page").desc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    view = F.when(F.col("turn") == 0, F.struct((-F.unix_micros("at")).alias("k"), "source_page", F.col("at").alias("viewed_at")))
+    marks = (line.withColumn("n", F.count(view).over(so_far)).withColumn("view", F.last(view, ignorenulls=True).over(so_far))
+             .where("turn <> 0 AND n > 0"))
+    inside = (F.col("turn") == 1) & (F.col("view.viewed_at") >= F.col("opens"))
+    per_order = marks.groupBy("order_id").agg(F.min(F.when(inside, F.col("view"))).alias("_t"),
+                                              F.sum(F.col("turn") * F.col("n")).alias("n_touches"))
+    return (placed.select("order_id").join(per_order, "order_id", "left")
             .select("order_id", F.col("_t.source_page").alias("source_page"),
                     F.col("_t.viewed_at").alias("viewed_at"),
                     F.coalesce("n_touches", F.lit(0)).cast("bigint").alias("n_touches")))

@@ -77,6 +77,40 @@ def test_attribution_matches_plain_python(spark, data_root):
             assert got[r.order_id] == (None, None, 0)
 
 
+def _most_rows(node) -> int:
+    """The most rows that any operator of an executed plan puts out."""
+    metric = node.metrics().get("numOutputRows")
+    children = node.children()
+    return max([metric.get().value() if metric.isDefined() else 0]
+               + [_most_rows(children.apply(i)) for i in range(children.size())])
+
+
+def test_attribution_of_a_busy_entity(spark):
+    """Hundreds of views and orders of one product in two days: no order meets every view."""
+    start, day = dt.datetime(2026, 11, 2), dt.timedelta(days=1)
+    # Views at midnight, at the instant of an order and a day before it, and two pages at equal times.
+    views = [("e", start + i // 2 * dt.timedelta(minutes=6), "p", f"page{i * 7 % 5}") for i in range(900)]
+    views += [("e", start - i * day, "p", "early") for i in (1, 2)] + [("other", start, "p", "x"), (None, start, "p", "x"), ("e", start, None, "x")]
+    placed = [start + i * dt.timedelta(minutes=9) for i in range(400)]
+    life = spark.createDataFrame([(str(i), "e", t) for i, t in enumerate(placed)] + [("none", None, start), ("never", "e", None)],
+                                 "order_id string, entity_id string, placed_at timestamp")
+    items = spark.createDataFrame([(i, p) for i in [*map(str, range(400)), "none"] for p in ("p", "p", "q", None)],
+                                  "order_id string, product_id string")
+    rows = spark.createDataFrame(views, "entity_id string, event_timestamp timestamp, product_id string, source_page string")
+    want = {("none", None, None, 0)}
+    for i, t in enumerate(placed):
+        touches = [(v, page) for e, v, p, page in views if e == "e" and p == "p" and t - day <= v <= t]
+        last = max(v for v, _ in touches)
+        want.add((str(i), min(page for v, page in touches if v == last), last, len(touches)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = products.order_source_attribution(rows, life, items)
+        assert {tuple(r) for r in out.collect()} == want
+        assert _most_rows(out._jdf.queryExecution().executedPlan()) < 5000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_sketch_error_bounds(spark, data_root):
     inp = Inputs(spark, os.path.join(data_root, "sf0.1"))
     clean = inp.clean()
