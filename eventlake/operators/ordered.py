@@ -77,33 +77,40 @@ def running_max(df: DataFrame, keys: list[str], order: str, value: str, bucket:
     return res.withColumn(out, F.greatest("_in_bucket", "_before")).drop("_in_bucket", "_before")
 
 
-def numbered(df: DataFrame, keys: list[str], order: list[str], bucket: str, out: str) -> DataFrame:
-    """Add ``out``: the row's number from 1 among the key's rows in ``order``."""
-    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    wb = (Window.partitionBy(*keys).orderBy(bucket)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    counts = counts.select(*keys, bucket, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
-    w = Window.partitionBy(*keys, bucket).orderBy(*order)
-    return (df.withColumn("_in_bucket", F.row_number().over(w)).join(counts, [*keys, bucket])
-            .withColumn(out, F.col("_before") + F.col("_in_bucket")).drop("_in_bucket", "_before"))
-
-
 def gap_groups(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
                out: str = "group_start",
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+               ties: list[str] | None = None, place: str | None = None) -> DataFrame:
     """Assign each row the start time of its gap-separated group.
 
     Per key, rows ordered by ``ts`` form one group while each row comes at
     most ``gap_seconds`` after the previous one; rows with equal times share
-    a group.  Returns the rows with column ``out`` added.
+    a group.  Returns the rows with column ``out`` added, and with ``place``
+    the row's number from 1 among the key's rows, equal times in order of ``ties``.
+
+    Rows are shuffled and sorted once, by bucket; what a bucket takes over
+    from those before it comes from the summary.
     """
-    b = "_bucket"
-    with_b = df.withColumn(b, time_bucket(ts, bucket_seconds))
-    prev = previous_values(with_b, keys, [ts], [ts], b, prefix="_prev_")
-    gap_us = int(round(gap_seconds * 1_000_000))
-    starts = prev.withColumn(
-        "_start", F.when(F.col(f"_prev_{ts}").isNull()
-                         | (F.unix_micros(ts) - F.unix_micros(f"_prev_{ts}") > gap_us),
-                         F.col(ts)))
-    grouped = running_max(starts, keys, ts, "_start", b, out)
-    return grouped.drop(b, f"_prev_{ts}", "_start")
+    b, gap_us = "_bucket", int(round(gap_seconds * 1_000_000))
+    w = Window.partitionBy(*keys, b).orderBy(ts)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    apart = lambda later, earlier: F.unix_micros(later) - F.unix_micros(earlier) > gap_us
+    rows = df.withColumn(b, time_bucket(ts, bucket_seconds))
+    if place:  # First, because its order also serves the others.
+        rows = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys, b).orderBy(ts, *(ties or []))))
+    rows = (rows.withColumn("_prev", F.lag(ts).over(w))
+            .withColumn("_start", F.max(F.when(apart(F.col(ts), F.col("_prev")), F.col(ts))).over(so_far))
+            .withColumn("_first", F.first(ts).over(so_far)))
+    wb = Window.partitionBy(*keys).orderBy(b)
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    last = F.lag("_last").over(wb)
+    summary = (rows.groupBy(*keys, b).agg(F.min(ts).alias("_opens"), F.max(ts).alias("_last"),
+                                          F.max("_start").alias("_inner"), F.count(F.lit(1)).alias("_n"))
+               .withColumn("_new", F.when(last.isNull() | apart(F.col("_opens"), last), F.col("_opens")))
+               .select(*keys, b, F.coalesce("_new", F.max(F.greatest("_new", "_inner")).over(before)).alias("_open"),
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    # Rows without a key match no summary: their groups end with the bucket.
+    res = rows.join(summary, [*keys, b], "left").withColumn(out, F.coalesce("_start", "_open", "_first"))
+    if place:
+        res = res.withColumn(place, F.col("_before") + F.col("_place")).drop("_place")
+    return res.drop(b, "_prev", "_start", "_first", "_open", "_before")

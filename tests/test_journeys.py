@@ -5,6 +5,7 @@ import itertools
 import os
 from collections import defaultdict
 
+from eventlake.operators import journeys
 from eventlake.operators.journeys import frequent_journeys, session_steps
 from eventlake.operators.sessions import concurrent_sessions, sessionize_activity
 from eventlake.plans.inputs import Inputs
@@ -87,3 +88,19 @@ def test_journeys_of_made_up_sessions(spark):
     assert max(n for _, n, _, _ in want) > 3
     assert len(got) == len(set(got)) and set(got) == want
     assert frequent_journeys(session_steps(df.limit(0))).collect() == []
+
+
+def test_journeys_across_parts_of_long_sessions(spark, monkeypatch):
+    monkeypatch.setattr(journeys, "PART", 3)
+    sessions = {(f"e{i}", 0): ["abc"[(i * k * k + k * k // 3 + i) % 3] for k in range(4 + i % 8)] for i in range(24)}
+    rows = [(entity, T0, step, 50 + place) for (entity, _), steps in sessions.items() for place, step in enumerate(steps)]
+    df = spark.createDataFrame(rows, "entity_id string, session_start timestamp, step string, place long")
+    want = _journeys(sessions, 6)
+    assert max(n for _, n, _, _ in want) > 4
+    assert {tuple(r) for r in frequent_journeys(df, 6, 0.0).select("journey", "n_steps", "n_entities", "n_sessions").collect()} == want
+
+
+def test_steps_of_sessions_are_found_in_one_pass(spark):
+    df = spark.createDataFrame([("e", T0, "logout", "{}")], "entity_id string, event_timestamp timestamp, event_name string, event_value string")
+    plan = session_steps(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and plan.count("parse_json") <= 2
