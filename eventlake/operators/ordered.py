@@ -88,8 +88,8 @@ def gap_groups(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
     a group.  Returns the rows with column ``out`` added, and with ``place``
     the row's number from 1 among the key's rows, equal times in order of ``ties``.
 
-    Rows are shuffled and sorted once, by bucket; what a bucket takes over
-    from those before it comes from the summary.
+    Rows are shuffled by bucket, and their keys and times once more for the
+    summary, from which a bucket takes over what came before it.
     """
     b, gap_us = "_bucket", int(round(gap_seconds * 1_000_000))
     w = Window.partitionBy(*keys, b).orderBy(ts)
