coviewed_product_pairs: compute the distinct views once

Symptom: coviewed_product_pairs read, parsed and deduplicated all product views twice, once to count products and once to form pairs.
Evidence: On 0.08 GB of input two stages of the same shape each read 1,399,714 clean rows and shuffled 46 MB; they differed only in the null filters that the optimizer derived for each use.
Fix: Views without an entity, time or product are left out before the distinct step; they never formed a pair. Both uses then have equal plans and share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1182 -> 986 s, shuffle 4.31 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.26 GB, longest task 48 -> 41 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5659 -> 4526 s, shuffle 25.84 -> 23.11 GB, spill 0.00 -> 0.00 GB, read 22.50 -> 13.58 GB, longest task 75 -> 67 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1100 -> 1103 s, shuffle 4.22 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.18 GB, longest task 46 -> 50 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -66,9 +66,12 @@ def coviewed_product_pairs(views: DataFrame, min_days: int = 3) -> DataFrame:
     entity-days, so rarer products are removed before pairs are formed;
     the pairs of an entity-day come from a join on (entity, day), which
     adaptive execution splits when one entity-day is large.
+
+    Incomplete views are left out at the start: they pair with nothing, and
+    with equal filters on both uses the distinct rows are computed once.
     """
-    ed = views.select("entity_id", F.to_date("event_timestamp").alias("d"),
-                      "product_id").distinct()
+    ed = (views.select("entity_id", F.to_date("event_timestamp").alias("d"), "product_id")
+          .where("entity_id IS NOT NULL AND d IS NOT NULL AND product_id IS NOT NULL").distinct())
     frequent = (ed.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= min_days).select("product_id"))
     kept = ed.join(frequent, "product_id", "left_semi")

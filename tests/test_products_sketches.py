@@ -42,6 +42,23 @@ def test_coviewed_pairs(spark, data_root):
     assert got == want
 
 
+def test_coviewed_pairs_read_the_views_once(spark, tmp_dir):
+    start = dt.datetime(2026, 11, 2)
+    # Products a and b meet on three days, c with them on two; incomplete and repeated views add nothing.
+    views = [("e", start + dt.timedelta(days=i), p) for i in range(3) for p in ("a", "b", "b", None)]
+    views += [("e", start + dt.timedelta(days=i), "c") for i in range(2)]
+    views += [(None, start + dt.timedelta(days=i), p) for i in range(4) for p in ("a", "c")] + [("e", None, "a"), ("e", None, "c")]
+    spark.createDataFrame(views, "entity_id string, event_timestamp timestamp, product_id string").write.parquet(f"{tmp_dir}/views")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = products.coviewed_product_pairs(spark.read.parquet(f"{tmp_dir}/views"))
+        assert [tuple(r) for r in out.collect()] == [("a", "b", 3)]
+        plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("FileScan") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_view_stats_lower_median(spark, data_root):
     views = _views(spark, data_root)
     per = defaultdict(list)
