@@ -54,6 +54,8 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
     Openings and closings are summed per instant, then run up within each
     second and over the seconds of the hour: a second has at most a million
     instants and an hour 3600 seconds, so no group grows with the data.
+    An opening also carries how long its session stays open in the hour, so
+    peaks and means come from one pass over the sessions.
     """
     start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
     parts = sessions.select(
@@ -63,22 +65,21 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
              F.least("end", (F.col("hour") + 1) * HOUR).alias("end"))
 
     instants = (parts.select("hour", F.inline(F.array(
-                    F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
-                    F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change")))))
+                    F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), (F.col("end") - F.col("start")).alias("length")),
+                    F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("bigint").alias("length")))))
                 .where(F.col("at") < (F.col("hour") + 1) * HOUR)
-                .groupBy("hour", "at").agg(F.sum("change").alias("change"))
+                .groupBy("hour", "at").agg(F.sum("change").alias("change"), F.sum("length").alias("length"))
                 .withColumn("second", F.floor(F.col("at") / 1_000_000)))
     # The largest (open, -at) is the earliest instant with the most open sessions.
     in_second = Window.partitionBy("hour", "second").orderBy("at")
     seconds = (instants.withColumn("open", F.sum("change").over(in_second))
                .groupBy("hour", "second")
-               .agg(F.sum("change").alias("change"), F.max(F.struct("open", (-F.col("at")).alias("at"))).alias("top")))
+               .agg(F.sum("change").alias("change"), F.sum("length").alias("length"),
+                    F.max(F.struct("open", (-F.col("at")).alias("at"))).alias("top")))
     earlier = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("change").over(earlier), F.lit(0))
-    peaks = (seconds.select("hour", F.struct((before + F.col("top.open")).alias("open"), F.col("top.at").alias("at")).alias("top"))
-             .groupBy("hour").agg(F.max("top").alias("top")))
-
-    means = parts.groupBy("hour").agg((F.sum(F.col("end") - F.col("start")) / HOUR).alias("mean_open"))
-    return peaks.join(means, "hour").select(
-        F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"), F.col("top.open").alias("peak"),
-        F.timestamp_micros(-F.col("top.at")).alias("peak_at"), "mean_open")
+    top = F.struct((before + F.col("top.open")).alias("open"), F.col("top.at").alias("at"))
+    return (seconds.select("hour", "length", top.alias("top"))
+            .groupBy("hour").agg(F.max("top").alias("top"), (F.sum("length") / HOUR).alias("mean_open"))
+            .select(F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"), F.col("top.open").alias("peak"),
+                    F.timestamp_micros(-F.col("top.at")).alias("peak_at"), "mean_open"))

@@ -48,6 +48,14 @@ def test_open_sessions_at_boundaries(spark):
     assert concurrent_sessions(df.limit(0)).collect() == []
 
 
+def test_open_sessions_are_read_once(spark, tmp_dir):
+    sessions = [(T0, T0 + HOUR), (T0, T0 + HOUR), (T0 + HOUR / 2, T0 + 2 * HOUR), (None, T0), (T0, None), (None, None)]
+    spark.createDataFrame(sessions, "session_start timestamp, session_end timestamp").write.parquet(f"{tmp_dir}/sessions")
+    out = concurrent_sessions(spark.read.parquet(f"{tmp_dir}/sessions"))
+    assert _rows(out) == _open_by_hour(sessions[:3])
+    assert out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_open_sessions_of_the_log(spark, data_root):
     clean = Inputs(spark, os.path.join(data_root, "sf0.01")).clean_table()
     sessions = sessionize_activity(clean).select("session_start", "session_end").collect()
