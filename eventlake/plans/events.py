@@ -282,7 +282,12 @@ def account_profile_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    settings = A.profile_settings(Inputs(spark, folder).accounts(shared=True))
+    """Every profile value with the time it was in force.
+
+    The settings are a small part of the log that the history goes through
+    several times, so they are parsed once and stored.
+    """
+    settings = stored(A.profile_settings(Inputs(spark, folder).accounts(shared=True)), "settings")
     return A.account_change_history(settings)
 
 

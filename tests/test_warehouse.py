@@ -48,6 +48,14 @@ def test_catalog_against_counting(spark, inputs):
                                                   if paid else (None, None))
 
 
+def test_change_history_parses_the_log_once(spark, inputs):
+    out = events.account_change_history(spark, inputs.folder)
+    # What remains to be done starts from the stored settings, not from the log.
+    assert {os.path.basename(os.path.dirname(f)).split("-")[0] for f in out.inputFiles()} == {"settings"}
+    want = A.account_change_history(A.profile_settings(inputs.accounts(shared=True)))
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def test_profiles_at_order_time_follow_the_change_history(spark, inputs):
     clean = inputs.clean_table()
     history = defaultdict(list)
